@@ -1,0 +1,62 @@
+"""Compare a Spark report with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["request_log", "detail_opens", "accounts", "subscriptions", "market_orders",
+          "fulfil_tasks", "projects", "prospects", "web_events", "search_stats",
+          "behaviour_snapshots", "meetings"]
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_duck(con, sql):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def assert_same(df, con, sql, ordered: bool = False):
+    got = [tuple(_norm(v) for v in r) for r in df.collect()]
+    want = [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
+    if not ordered:
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
+    assert len(got) == len(want), f"{len(got)} rows against {len(want)}"
+    for g, w in zip(got, want):
+        assert g == w, f"{g} != {w}"
