@@ -68,3 +68,8 @@ def blank_to_null(c) -> Column:
 def py_strip(c) -> Column:
     """Remove leading and trailing white space as Python's ``str.strip`` does."""
     return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+
+
+def try_cast(c, data_type: str) -> Column:
+    """Cast that yields null instead of failing on malformed input."""
+    return col(c).try_cast(data_type)

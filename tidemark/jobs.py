@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.defaults import REPORT_AS_OF
-from tidemark.plans import usage
+from pyspark.sql import functions as F
+
+from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
+from tidemark.plans import filters, orders, tasks, usage
 from tidemark.session import ensure_utc
 from tidemark.sources.tables import read_table
 
@@ -92,3 +94,104 @@ def detail_view_usage(spark, root):
 
 def url_prefix_lookup(spark, root):
     return usage.url_prefix_lookup(_t(spark, root, "request_log"), usage.URL_PREFIX)
+
+
+# --- marketplace filters ---------------------------------------------------------------
+
+def filter_usage(spark, root):
+    return filters.filter_usage(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def parameter_share(spark, root):
+    return filters.parameter_share(_t(spark, root, "request_log"), filters.SHARE_PARAM, REPORT_AS_OF)
+
+
+def parameter_counts(spark, root):
+    return filters.parameter_counts(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def parameters_by_tier(spark, root):
+    return filters.parameters_by_tier(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def filter_adoption_scores(spark, root):
+    return filters.filter_adoption_scores(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+# --- fulfilment board and orders --------------------------------------------------------
+
+def _board(spark, root):
+    return tasks.sync_tasks(_t(spark, root, "fulfil_tasks"), SYNCED_AT)
+
+
+def parse_order_titles(spark, root):
+    return tasks.parse_order_titles(_t(spark, root, "fulfil_tasks"))
+
+
+def sync_tasks(spark, root):
+    return _board(spark, root)
+
+
+def task_change_counts(spark, root):
+    return tasks.task_change_counts(_t(spark, root, "fulfil_tasks"))
+
+
+def task_comments(spark, root):
+    return tasks.task_comments(_t(spark, root, "fulfil_tasks"))
+
+
+def task_attachments(spark, root):
+    return tasks.task_attachments(_t(spark, root, "fulfil_tasks"))
+
+
+def fulfilment_funnel(spark, root):
+    return tasks.fulfilment_funnel(_board(spark, root))
+
+
+def unified_orders(spark, root):
+    return orders.unified_orders(_t(spark, root, "market_orders"), _board(spark, root))
+
+
+def order_coverage(spark, root):
+    return orders.order_coverage(_t(spark, root, "market_orders"), _board(spark, root))
+
+
+def unmatched_orders(spark, root):
+    return orders.unmatched_orders(_t(spark, root, "market_orders"), _board(spark, root))
+
+
+def sample_order_id(spark, root) -> int | None:
+    """The smallest order number that reached the board (a scalar for the detail view)."""
+    o, b = _t(spark, root, "market_orders"), _board(spark, root)
+    row = o.join(b, o.order_id == b.order_number).agg(F.min("order_id").alias("m")).first()
+    return row.m
+
+
+def sample_buyer(spark, root) -> str | None:
+    """The buyer of the newest order that reached the board."""
+    o, b = _t(spark, root, "market_orders"), _board(spark, root)
+    row = (o.join(b, o.order_id == b.order_number).filter(F.col("buyer_email").isNotNull())
+           .orderBy(F.col("order_id").desc()).select("buyer_email").first())
+    return row.buyer_email if row else None
+
+
+def order_detail(spark, root):
+    return orders.order_detail(_t(spark, root, "market_orders"), _board(spark, root),
+                               sample_order_id(spark, root) or 0)
+
+
+def buyer_orders(spark, root):
+    return orders.buyer_orders(_t(spark, root, "market_orders"), _board(spark, root),
+                               sample_buyer(spark, root) or "")
+
+
+def orders_by_buyer(spark, root):
+    return orders.orders_by_buyer(_t(spark, root, "market_orders"))
+
+
+def buyer_spend(spark, root):
+    return orders.buyer_spend(_t(spark, root, "market_orders"))
+
+
+def best_offers(spark, root):
+    return orders.best_offers(_t(spark, root, "market_orders"))
