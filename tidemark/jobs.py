@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
-from tidemark.plans import filters, orders, tasks, usage
+from tidemark.plans import billing, engagement, filters, orders, projects, tasks, usage
 from tidemark.session import ensure_utc
 from tidemark.sources.tables import read_table
 
@@ -195,3 +195,108 @@ def buyer_spend(spark, root):
 
 def best_offers(spark, root):
     return orders.best_offers(_t(spark, root, "market_orders"))
+
+
+# --- subscriptions, accounts and projects ------------------------------------------------
+
+def mrr(spark, root):
+    return billing.mrr(_t(spark, root, "subscriptions"))
+
+
+def user_base(spark, root):
+    return billing.user_base(_t(spark, root, "accounts"), _t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def weekly_active_users(spark, root):
+    return billing.weekly_active_users(_t(spark, root, "request_log"))
+
+
+def monthly_churn(spark, root):
+    return billing.monthly_churn(_t(spark, root, "subscriptions"), REPORT_AS_OF)
+
+
+def lifetime_value(spark, root):
+    return billing.lifetime_value(_t(spark, root, "subscriptions"))
+
+
+def churn_timing(spark, root):
+    return billing.churn_timing(_t(spark, root, "subscriptions"))
+
+
+def active_tenure(spark, root):
+    return billing.active_tenure(_t(spark, root, "subscriptions"), REPORT_AS_OF)
+
+
+def net_subscriber_change(spark, root):
+    return billing.net_subscriber_change(_t(spark, root, "subscriptions"))
+
+
+def subscription_history(spark, root):
+    return billing.subscription_history(_t(spark, root, "subscriptions"))
+
+
+def low_balance_users(spark, root):
+    return projects.low_balance_users(_t(spark, root, "accounts"), _t(spark, root, "subscriptions"))
+
+
+def paid_users(spark, root):
+    return projects.paid_users(_t(spark, root, "accounts"), _t(spark, root, "subscriptions"),
+                               _t(spark, root, "market_orders"))
+
+
+def projects_overview(spark, root):
+    return projects.projects_overview(_t(spark, root, "projects"), _t(spark, root, "prospects"))
+
+
+def prospect_funnel(spark, root):
+    return projects.prospect_funnel(_t(spark, root, "prospects"))
+
+
+def project_prospect_counts(spark, root):
+    return projects.project_prospect_counts(_t(spark, root, "projects"), _t(spark, root, "prospects"))
+
+
+def top_project_owners(spark, root):
+    return projects.top_project_owners(_t(spark, root, "accounts"), _t(spark, root, "projects"),
+                                       _t(spark, root, "prospects"), _t(spark, root, "subscriptions"))
+
+
+def empty_projects(spark, root):
+    return projects.empty_projects(_t(spark, root, "accounts"), _t(spark, root, "projects"),
+                                   _t(spark, root, "prospects"))
+
+
+# --- feature engagement --------------------------------------------------------------------
+
+def feature_matrix(spark, root):
+    return engagement.feature_matrix(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def batch_size_profile(spark, root):
+    return engagement.batch_size_profile(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def daily_volume_histogram(spark, root):
+    return engagement.daily_volume_histogram(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def active_days_histogram(spark, root):
+    return engagement.active_days_histogram(_t(spark, root, "request_log"), engagement.ACTIVE_DAYS_PATTERN,
+                                            REPORT_AS_OF)
+
+
+def cap_pressure(spark, root):
+    return engagement.cap_pressure(_t(spark, root, "request_log"), engagement.CAP_PATTERN, engagement.CAP,
+                                   REPORT_AS_OF)
+
+
+def view_to_unlock_ratio(spark, root):
+    return engagement.view_to_unlock_ratio(_t(spark, root, "detail_opens"), _t(spark, root, "request_log"))
+
+
+def power_users(spark, root):
+    return engagement.power_users(_t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+def credit_budget(spark, root):
+    return engagement.credit_budget(_t(spark, root, "accounts"), _t(spark, root, "request_log"), REPORT_AS_OF)
