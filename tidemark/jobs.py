@@ -13,11 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
-from tidemark.plans import billing, engagement, filters, orders, projects, tasks, usage
+from tidemark.defaults import days_before
+from tidemark.plans import (behaviour, billing, engagement, filters, orders, projects, searchstats,
+                             tasks, usage, web)
 from tidemark.session import ensure_utc
 from tidemark.sources.tables import read_table
 
 
+# The stored traffic reports cover the 30 days before the report date.
+TRAFFIC_RANGE = (days_before(REPORT_AS_OF, 30), days_before(REPORT_AS_OF, 1))
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, root, name)
@@ -300,3 +306,63 @@ def power_users(spark, root):
 
 def credit_budget(spark, root):
     return engagement.credit_budget(_t(spark, root, "accounts"), _t(spark, root, "request_log"), REPORT_AS_OF)
+
+
+# --- behaviour snapshots -------------------------------------------------------------------
+
+def pivot_behaviour_metrics(spark, root):
+    return behaviour.pivot_behaviour_metrics(_t(spark, root, "behaviour_snapshots"))
+
+
+def behaviour_breakdowns(spark, root):
+    return behaviour.behaviour_breakdowns(_t(spark, root, "behaviour_snapshots"))
+
+
+def latest_snapshot(spark, root):
+    return behaviour.latest_snapshot(pivot_behaviour_metrics(spark, root))
+
+
+def snapshot_trend(spark, root):
+    return behaviour.snapshot_trend(pivot_behaviour_metrics(spark, root))
+
+
+def top_behaviour_countries(spark, root):
+    return behaviour.top_behaviour_countries(behaviour_breakdowns(spark, root))
+
+
+def top_behaviour_pages(spark, root):
+    return behaviour.top_behaviour_pages(behaviour_breakdowns(spark, root))
+
+
+# --- web traffic and search ------------------------------------------------------------------
+
+def daily_event_rollup(spark, root):
+    return web.daily_event_rollup(_t(spark, root, "web_events"), REPORT_AS_OF)
+
+
+def events_with_param(spark, root):
+    return web.events_with_param(_t(spark, root, "web_events"), *web.SIGNUP_PARAM)
+
+
+def traffic_daily(spark, root):
+    return web.traffic_daily(_t(spark, root, "web_events"), REPORT_AS_OF)
+
+
+def traffic_by_source(spark, root):
+    return web.traffic_by_source(_t(spark, root, "web_events"), *TRAFFIC_RANGE)
+
+
+def traffic_pages(spark, root):
+    return web.traffic_pages(_t(spark, root, "web_events"), *TRAFFIC_RANGE)
+
+
+def signup_journeys(spark, root):
+    return web.signup_journeys(_t(spark, root, "web_events"))
+
+
+def search_daily(spark, root):
+    return searchstats.search_daily(_t(spark, root, "search_stats"), REPORT_AS_OF)
+
+
+def search_report(spark, root):
+    return searchstats.search_report(_t(spark, root, "search_stats"), "query", *searchstats.REPORT_RANGE)
