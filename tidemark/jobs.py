@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
 from tidemark.defaults import days_before
 from tidemark.plans import (behaviour, billing, engagement, filters, orders, projects, searchstats,
-                             tasks, usage, web)
+                             tasks, transcripts, usage, web)
 from tidemark.session import ensure_utc
 from tidemark.sources.tables import read_table
 
@@ -366,3 +366,60 @@ def search_daily(spark, root):
 
 def search_report(spark, root):
     return searchstats.search_report(_t(spark, root, "search_stats"), "query", *searchstats.REPORT_RANGE)
+
+
+# --- meeting transcripts -------------------------------------------------------------------
+
+def _meetings(spark, root):
+    return _t(spark, root, "meetings")
+
+
+def ingest_new_meetings(spark, root):
+    return transcripts.ingest_new_meetings(_meetings(spark, root), None, SYNCED_AT)
+
+
+def filter_meetings(spark, root):
+    return transcripts.filter_meetings(_meetings(spark, root), audience="external")
+
+
+def render_transcripts(spark, root):
+    return transcripts.render_transcripts(_meetings(spark, root))
+
+
+def chunk_transcripts(spark, root):
+    return transcripts.chunk_transcripts(render_transcripts(spark, root))
+
+
+def embed_chunks(spark, root):
+    return transcripts.embed_chunks(chunk_transcripts(spark, root))
+
+
+def _index(spark, root):
+    meetings = _meetings(spark, root)
+    ledger = transcripts.ingest_new_meetings(meetings, None, SYNCED_AT)
+    docs = transcripts.render_transcripts(meetings)
+    return transcripts.update_transcript_index(None, ledger, docs)
+
+
+def update_transcript_index(spark, root):
+    return _index(spark, root)[0]
+
+
+def index_status(spark, root):
+    index, ledger = _index(spark, root)
+    return transcripts.index_status(ledger, index)
+
+
+def _hits(spark, root):
+    meetings = _meetings(spark, root)
+    questions = transcripts.questions_from_titles(meetings)
+    return questions, transcripts.search_transcripts(_index(spark, root)[0], questions)
+
+
+def search_transcripts(spark, root):
+    return _hits(spark, root)[1]
+
+
+def build_context(spark, root):
+    questions, hits = _hits(spark, root)
+    return transcripts.build_context(questions, hits)
