@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
 from tidemark.defaults import days_before
 from tidemark.plans import (behaviour, billing, engagement, filters, orders, projects, searchstats,
-                             tasks, transcripts, usage, web)
-from tidemark.session import ensure_utc
+                             mapping, tasks, transcripts, usage, web)
+from tidemark import schemas
+from tidemark.operators import loads
+from tidemark.session import ensure_utc, workspace
+from tidemark.sources import documents, files, inventory
 from tidemark.sources.tables import read_table
+from tidemark.sources.warehouse import Warehouse
 
 
 # The stored traffic reports cover the 30 days before the report date.
 TRAFFIC_RANGE = (days_before(REPORT_AS_OF, 30), days_before(REPORT_AS_OF, 1))
 
 
+# Report ranges loaded into the search range store, in load order.
+SEARCH_RANGES = [(days_before(REPORT_AS_OF, 60), days_before(REPORT_AS_OF, 31)),
+                 (days_before(REPORT_AS_OF, 45), days_before(REPORT_AS_OF, 16)),
+                 (days_before(REPORT_AS_OF, 60), days_before(REPORT_AS_OF, 31))]
+
+
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, root, name)
@@ -423,3 +433,123 @@ def search_transcripts(spark, root):
 def build_context(spark, root):
     questions, hits = _hits(spark, root)
     return transcripts.build_context(questions, hits)
+
+
+# --- loads, sources and exports ----------------------------------------------------------
+
+def refresh_accounts(spark, root):
+    wh = Warehouse(spark, workspace(spark, "accounts"))
+    return loads.full_refresh(wh, "accounts", _t(spark, root, "accounts"), key="id", synced_at=SYNCED_AT)
+
+
+def map_subscriptions(spark, root):
+    wh = Warehouse(spark, workspace(spark, "subscriptions"))
+    mapped = mapping.map_subscriptions(_t(spark, root, "subscriptions"), SYNCED_AT)
+    return loads.full_refresh(wh, "subscriptions", mapped, key="id")
+
+
+def map_documents_with_defaults(spark, root):
+    """Accounts as a document store holds them (unset fields absent), mapped with the
+    older defaults."""
+    docs = documents.table_as_documents(_t(spark, root, "accounts"))
+    return documents.map_documents(docs, mapping.ACCOUNT_SPEC, defaults=mapping.ACCOUNT_DEFAULTS,
+                                   synced_at=SYNCED_AT)
+
+
+def table_inventory(spark, root):
+    return inventory.table_inventory({name: _t(spark, root, name) for name in schemas.LANDED})
+
+
+def export_results(spark, root):
+    """Export the buyer spend report in the three formats; returns what each wrote."""
+    base = workspace(spark, "export")
+    report = orders.buyer_spend(_t(spark, root, "market_orders"))
+    written = []
+    for fmt in ("parquet", "csv", "json"):
+        ok = files.export_results(report, f"{base}/{fmt}", fmt)
+        written.append((fmt, f"{base}/{fmt}", ok))
+    back = [spark.read.parquet(f"{base}/parquet").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("parquet").alias("format"), "rows")]
+    if written[1][2]:
+        back.append(spark.read.option("header", "true").csv(f"{base}/csv").agg(
+            F.count(F.lit(1)).alias("rows")).select(F.lit("csv").alias("format"), "rows"))
+    if written[2][2]:
+        back.append(spark.read.json(f"{base}/json").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit("json").alias("format"), "rows"))
+    out = back[0]
+    for b in back[1:]:
+        out = out.unionByName(b)
+    return out
+
+
+def _task_documents(spark, root):
+    return documents.table_as_documents(_t(spark, root, "fulfil_tasks").dropDuplicates(["id"]))
+
+
+def export_documents(spark, root):
+    """Export the task collection as CSV (union-of-keys header) and read it back."""
+    path = workspace(spark, "documents") + "/tasks_csv"
+    documents.export_documents(_task_documents(spark, root), path, "csv")
+    return spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(path)
+
+
+def profile_documents(spark, root):
+    return documents.profile_documents(_task_documents(spark, root))
+
+
+def replace_search_range(spark, root):
+    """Load three search reports by query into an empty store: a range, an overlapping
+    range, then the first range again (which replaces its earlier load)."""
+    stats = _t(spark, root, "search_stats")
+    path = workspace(spark, "search-ranges")
+    for start, end in SEARCH_RANGES:
+        report = searchstats.search_report(stats, "query", start, end, limit=None)
+        loads.replace_range(path, report.withColumnRenamed("value", "query"), start, end)
+    return spark.read.parquet(path).select("date_range_start", "date_range_end", "query", "clicks",
+                                           "impressions", "ctr", "position")
+
+
+def domain_history_lookup(spark, root):
+    """All detail-view rows of the most opened domain (equality filter at the scan)."""
+    opens = _t(spark, root, "detail_opens")
+    top = opens.groupBy("domain").count().orderBy(F.col("count").desc(), "domain").first()
+    return usage.domain_lookup(opens, top.domain if top else "")
+
+
+REFRESH_ACCOUNTS_SQL = f"""
+SELECT *, TIMESTAMP '{SYNCED_AT.strftime('%Y-%m-%d %H:%M:%S')}' AS synced_at FROM accounts
+"""
+
+MAP_SUBSCRIPTIONS_SQL = f"""
+SELECT NULLIF(id, '') AS id, NULLIF(subscription_id, '') AS subscription_id, NULLIF(user_id, '') AS user_id,
+       NULLIF(company_id, '') AS company_id, type, amount, currency, interval, stripe_status,
+       NULLIF(price_id, '') AS price_id, cancel_at_period_end,
+       CASE WHEN start_date <> 0 THEN to_timestamp(start_date) END AS start_date,
+       CASE WHEN current_period_start <> 0 THEN to_timestamp(current_period_start) END AS current_period_start,
+       CASE WHEN current_period_end <> 0 THEN to_timestamp(current_period_end) END AS current_period_end,
+       CASE WHEN canceled_at <> 0 THEN to_timestamp(canceled_at) END AS canceled_at,
+       CASE WHEN ended_at <> 0 THEN to_timestamp(ended_at) END AS ended_at,
+       created_at, updated_at, TIMESTAMP '{SYNCED_AT.strftime('%Y-%m-%d %H:%M:%S')}' AS synced_at
+FROM subscriptions
+"""
+
+
+def _inventory_sql() -> str:
+    parts = []
+    for name, ddl in schemas.LANDED.items():
+        cols = schemas.column_names(ddl)
+        names = "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+        parts.append(f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+                     f"CAST({len(cols)} AS INTEGER) AS column_count, {names} AS column_names FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+TABLE_INVENTORY_SQL = _inventory_sql()
+
+_R = sorted(set(SEARCH_RANGES))
+REPLACE_SEARCH_RANGE_SQL = "\nUNION ALL\n".join(f"""
+SELECT DATE '{a}' AS date_range_start, DATE '{b}' AS date_range_end, query, sum(clicks)::BIGINT AS clicks,
+       sum(impressions)::BIGINT AS impressions, sum(clicks)::DOUBLE / NULLIF(sum(impressions), 0) AS ctr,
+       sum(sum_position) / NULLIF(sum(impressions), 0) + 1 AS position
+FROM (SELECT DISTINCT * FROM search_stats WHERE data_date BETWEEN DATE '{a}' AND DATE '{b}') GROUP BY query"""
+    for a, b in _R)

@@ -97,3 +97,17 @@ MEETING_LEDGER = (
 
 def struct(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
+
+
+def column_names(ddl: str) -> list[str]:
+    """Top-level column names of a DDL string (parsed without a Spark session)."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].strip().split()[0].strip("`"))
+            start = i + 1
+    return names
