@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
 from tidemark.defaults import days_before
 from tidemark.plans import (behaviour, billing, engagement, filters, orders, projects, searchstats,
-                             mapping, tasks, transcripts, usage, web)
+                             mapping, marketplace, tasks, transcripts, usage, web)
 from tidemark import schemas
 from tidemark.operators import loads
 from tidemark.session import ensure_utc, workspace
@@ -553,3 +553,22 @@ SELECT DATE '{a}' AS date_range_start, DATE '{b}' AS date_range_end, query, sum(
        sum(sum_position) / NULLIF(sum(impressions), 0) + 1 AS position
 FROM (SELECT DISTINCT * FROM search_stats WHERE data_date BETWEEN DATE '{a}' AND DATE '{b}') GROUP BY query"""
     for a, b in _R)
+
+
+# --- marketplace catalogue -------------------------------------------------------------------
+
+def match_buyable(spark, root):
+    """Domains submitted to the price finder that are on sale in the marketplace."""
+    candidates = marketplace.searched_domains(_t(spark, root, "request_log").dropDuplicates(["id"]))
+    return marketplace.match_buyable(candidates, _t(spark, root, "market_orders"))
+
+
+# Catalogue filter preset: priced publishers between 50 and 500 USD on three top-level
+# domains, most searched first, first page of 50.
+CATALOG_FILTER = {"ranges": {"price": (50, 500)}, "multi": {"tld": ["example", "test", "invalid"]},
+                  "flags": {"price": True}, "sort": [("searches", True)], "page": 1, "page_size": 50}
+
+
+def filter_catalog(spark, root):
+    catalog = marketplace.catalogue_from_searches(_t(spark, root, "request_log"))
+    return marketplace.filter_catalog(catalog.select("domain", "price", "tld", "searches"), **CATALOG_FILTER)
