@@ -17,11 +17,14 @@ def unique_by(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None
     """One row per key, for tables whose rows sharing the key are copies.
 
     ``where`` and ``columns`` are applied before the shuffle: filtering and projecting
-    commute with removing copies, and Spark pushes both into the Parquet scan."""
+    commute with removing copies, and Spark pushes both into the Parquet scan. As copies
+    agree on every column, grouping on the projected columns removes them; that plans as
+    a hash aggregation with map-side combining (``dropDuplicates`` would keep a ``first``
+    buffer per string column and fall back to a sort-based aggregation)."""
     if where is not None:
         df = df.filter(where)
     if columns is not None:
-        df = df.select(*dict.fromkeys([*keys, *columns]))
+        return df.select(*dict.fromkeys([*keys, *columns])).distinct()
     return df.dropDuplicates(list(keys))
 
 

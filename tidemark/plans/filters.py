@@ -40,8 +40,14 @@ def _filter_names(spark) -> DataFrame:
     return spark.createDataFrame([(name,) for name, _ in filter_keys()], "filter string")
 
 
+ALL = "__all__"
+
+
 def _usage_by_filter(rows: DataFrame, *groups: str) -> DataFrame:
-    exploded = rows.select("email", *groups, F.explode(used_filters(F.col("params"))).alias("filter"))
+    """Requests and users per (filter, groups), plus the same totals over all rows under
+    the filter name ``__all__``: one explode and one aggregation, one pass over the rows."""
+    names = F.concat(used_filters(F.col("params")), F.array(F.lit(ALL)))
+    exploded = rows.select("email", *groups, F.explode(names).alias("filter"))
     return exploded.groupBy("filter", *groups).agg(
         F.count(F.lit(1)).alias("requests"), F.countDistinct("email").alias("users"))
 
@@ -51,13 +57,11 @@ def filter_usage(logs: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
     rows = list_requests(logs, as_of, days).withColumn(
         "grp", F.when(F.col("subscription_type") == "free", "free").otherwise("paid"))
     per = _usage_by_filter(rows, "grp")
-    totals = rows.groupBy("grp").agg(F.countDistinct("email").alias("group_users"))
     wide = per.groupBy("filter").agg(
         *[F.sum(F.when(F.col("grp") == g, F.col(m))).alias(f"{g}_{m}")
           for g in ("free", "paid") for m in ("requests", "users")])
-    group_users = totals.agg(
-        F.sum(F.when(F.col("grp") == "free", F.col("group_users"))).alias("free_total"),
-        F.sum(F.when(F.col("grp") == "paid", F.col("group_users"))).alias("paid_total"))
+    group_users = wide.filter(F.col("filter") == ALL).select(
+        F.col("free_users").alias("free_total"), F.col("paid_users").alias("paid_total"))
     out = (_filter_names(logs.sparkSession).join(wide, "filter", "left")
            .crossJoin(F.broadcast(group_users)))  # one row
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
@@ -117,7 +121,8 @@ def filter_adoption_scores(logs: DataFrame, as_of: dt.date, days: int = 90) -> D
     """Score = 0.6 * user share + 0.4 * request share, banded into a verdict."""
     rows = list_requests(logs, as_of, days)
     per = _usage_by_filter(rows)
-    totals = rows.agg(F.count(F.lit(1)).alias("all_requests"), F.countDistinct("email").alias("all_users"))
+    totals = per.filter(F.col("filter") == ALL).select(
+        F.col("requests").alias("all_requests"), F.col("users").alias("all_users"))
     out = (_filter_names(logs.sparkSession).join(per, "filter", "left")
            .crossJoin(F.broadcast(totals))  # one row
            .select("filter",
