@@ -64,7 +64,7 @@ def rows_after_watermark(source: DataFrame, target: DataFrame | None, ts_col: st
 
 
 def append_after_watermark(wh: Warehouse, table: str, source: DataFrame, ts_col: str = "timestamp",
-                           full: bool = False) -> dict:
+                           full: bool = False, partition_by: list[str] | None = None) -> dict:
     """Append new source rows to the log table; a rerun resumes from the stored watermark.
 
     A missing or empty target, or ``full``, reloads everything as a new table version."""
@@ -73,13 +73,16 @@ def append_after_watermark(wh: Warehouse, table: str, source: DataFrame, ts_col:
     if full or target is None or target.isEmpty():
         rows, mark = source.cache(), None
         n = rows.count()
-        wh.publish(table, rows)
+        wh.publish(table, rows, partition_by)
     else:
         rows, mark = rows_after_watermark(source, target, ts_col)
         rows = rows.cache()
         n = rows.count()
         if n:
-            rows.write.mode("append").parquet(wh.current_path(table))
+            writer = rows.write.mode("append")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(wh.current_path(table))
     rows.unpersist()
     seconds = max(time.monotonic() - started, 1e-9)
     return {"rows_loaded": n, "watermark": mark, "seconds": seconds, "rows_per_second": n / seconds}
