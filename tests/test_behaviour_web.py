@@ -6,7 +6,7 @@ import pytest
 
 from tidemark import jobs
 from tidemark.plans import behaviour, searchstats, web
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 SQL_CASES = [
     (jobs.daily_event_rollup, web.DAILY_EVENT_ROLLUP_SQL),

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tidemark import jobs
 from tidemark.functions.params import parse_params, used_filters
 from tidemark.plans import filters
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (jobs.filter_usage, filters.FILTER_USAGE_SQL),

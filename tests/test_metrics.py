@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidemark import jobs
 from tidemark.plans import billing, engagement, projects
 from tidemark.schemas import SUBSCRIPTIONS
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (jobs.mrr, billing.MRR_SQL),

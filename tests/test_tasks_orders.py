@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tidemark import jobs
 from tidemark.functions.titles import parse_title
 from tidemark.plans import orders, tasks
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (jobs.parse_order_titles, tasks.PARSE_ORDER_TITLES_SQL),

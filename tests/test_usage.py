@@ -2,7 +2,7 @@ import pytest
 
 from tidemark import jobs
 from tidemark.plans import usage
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (jobs.user_segments, usage.USER_SEGMENTS_SQL),

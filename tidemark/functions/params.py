@@ -72,7 +72,7 @@ def used_filters(params: Column) -> Column:
     return F.filter(F.array(*names), lambda x: x.isNotNull())
 
 
-# DuckDB forms of the same rule, for the reference SQL of the filter reports.
+# DuckDB forms of the same rule, for the DuckDB statements of the filter reports.
 def key_used_sql(key: str, column: str = "query_params") -> str:
     expr = f"json_extract_string({column}, '$.{key}')"
     if key == "categories":

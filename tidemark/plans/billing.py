@@ -180,7 +180,7 @@ def subscription_history(subs: DataFrame) -> DataFrame:
     return out.withColumn("churn_pct", pct_one_decimal("churned", "ever"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- the same reports as DuckDB statements, compared with the plans by the tests ---
 
 _PRICE = "CASE {c} " + " ".join(f"WHEN '{k}' THEN {v}.0" for k, v in PLAN_PRICES.items()) + " ELSE 0.0 END"
 _START = "CASE WHEN start_date <> 0 THEN to_timestamp(start_date) END"

@@ -215,7 +215,7 @@ def credit_budget(accounts: DataFrame, logs: DataFrame, as_of: dt.date, days: in
         *[F.floor(F.lit(plan_credits) / F.lit(cost)).alias(f"affordable_{name}") for name, cost in c.items()])
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- the same reports as DuckDB statements, compared with the plans by the tests ---
 
 _CUT90 = days_before(REPORT_AS_OF, 90)
 

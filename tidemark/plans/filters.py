@@ -136,7 +136,7 @@ def filter_adoption_scores(logs: DataFrame, as_of: dt.date, days: int = 90) -> D
                       adoption_verdict(F.col("score")).alias("verdict"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- the same reports as DuckDB statements, compared with the plans by the tests ---
 
 _CUT90 = days_before(REPORT_AS_OF, 90)
 

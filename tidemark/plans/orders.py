@@ -97,7 +97,7 @@ def best_offers(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("offers"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- the same reports as DuckDB statements, compared with the plans by the tests ---
 
 _BOARD = f"WITH {CLASSIFIED_TASKS_CTE},\nboard AS ({BOARD_SQL_SELECT})"
 

@@ -110,7 +110,7 @@ def empty_projects(accounts: DataFrame, projects: DataFrame, prospects: DataFram
             .orderBy(F.col("created_at").desc()).drop("created_at"))
 
 
-# --- reference SQL ------------------------------------------------------------------
+# --- the same reports as DuckDB statements, compared with the plans by the tests ---
 
 LOW_BALANCE_USERS_SQL = """
 SELECT a.id, a.email, a.balance, s.id AS subscription_id, s.type AS plan, s.stripe_status

@@ -174,7 +174,7 @@ def refresh_web_events(events: DataFrame, as_of: dt.date, days: int) -> DataFram
 
 SIGNUP_PARAM = ("page_location", "%/signup%")
 
-# --- reference SQL ------------------------------------------------------------------
+# --- the same reports as DuckDB statements, compared with the plans by the tests ---
 
 _ED = "strptime(event_date, '%Y%m%d')::DATE"
 _CUT30 = days_before(REPORT_AS_OF, 30)
