@@ -20,21 +20,19 @@ def previous_value(df: DataFrame, groups: Sequence[str], order: Sequence[str], v
     """Add ``out``: the ``value`` of the previous row in ``order`` within ``groups``.
 
     ``slice_of`` must be non-decreasing along ``order`` within a group (for example the
-    hour of the timestamp when ordering by timestamp), and ``order`` must be total."""
+    hour of the timestamp when ordering by timestamp), and ``order`` must be total.
+
+    One window pass per slice gives each row its in-slice predecessor and tags the slice's
+    first row with the slice's last value. A second window runs over those first rows
+    only (one per slice) to hand each slice the last value of the slice before it. Both
+    branches read the same shuffled input, which Spark reuses."""
     sliced = df.withColumn("_slice", slice_of)
     in_slice = Window.partitionBy(*groups, "_slice").orderBy(*order)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sliced = (sliced.withColumn(out, F.lag(value).over(in_slice))
-              .withColumn("_first", F.row_number().over(in_slice) == 1))
-
-    slice_last = (sliced.groupBy(*groups, "_slice")
-                  .agg(F.max_by(value, F.struct(*order)).alias("_last")))
-    carry = (slice_last
-             .withColumn("_carry", F.lag("_last").over(Window.partitionBy(*groups).orderBy("_slice")))
-             .drop("_last"))
-
-    firsts = sliced.filter(F.col("_first"))
-    cond = [firsts[g].eqNullSafe(carry[g]) for g in groups] + [firsts["_slice"] == carry["_slice"]]
-    firsts = (firsts.join(carry, cond, "left")
-              .select(*[firsts[c] for c in sliced.columns if c != out], carry["_carry"].alias(out)))
+              .withColumn("_first", F.lag(F.lit(1)).over(in_slice).isNull())
+              .withColumn("_slice_last", F.last(value).over(whole)))
+    firsts = (sliced.filter(F.col("_first"))
+              .withColumn(out, F.lag("_slice_last").over(Window.partitionBy(*groups).orderBy("_slice"))))
     rest = sliced.filter(~F.col("_first"))
-    return firsts.unionByName(rest).drop("_slice", "_first")
+    return firsts.unionByName(rest).drop("_slice", "_first", "_slice_last")
