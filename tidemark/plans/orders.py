@@ -158,3 +158,19 @@ FROM market_orders o LEFT JOIN board b ON b.order_number = o.order_id
 WHERE o.buyer_email = '{quoted}'
 ORDER BY o.order_id DESC
 """
+
+ORDER_DETAIL_SQL = f"""{_BOARD}
+SELECT o.order_id, o.domain, o.price, o.status, o.payment_status, o.buyer_email, o.created_at,
+       b.task_id, b.status AS task_status, b.date_done, b.assignee_names
+FROM market_orders o LEFT JOIN board b ON b.order_number = o.order_id
+WHERE o.order_id = (SELECT min(o2.order_id) FROM market_orders o2 JOIN board b2 ON b2.order_number = o2.order_id)
+"""
+
+BUYER_ORDERS_SQL = f"""{_BOARD}
+SELECT o.order_id, o.domain, o.price, o.status, o.payment_status, b.status AS task_status,
+       CAST(b.date_done AS DATE) AS done_date
+FROM market_orders o LEFT JOIN board b ON b.order_number = o.order_id
+WHERE o.buyer_email = (SELECT o2.buyer_email FROM market_orders o2 JOIN board b2 ON b2.order_number = o2.order_id
+                       WHERE o2.buyer_email IS NOT NULL ORDER BY o2.order_id DESC LIMIT 1)
+ORDER BY o.order_id DESC
+"""

@@ -141,3 +141,11 @@ FROM projects p JOIN accounts a ON a.id = p.user_id
 WHERE NOT EXISTS (SELECT 1 FROM prospects x WHERE x.project_id = p.id)
 ORDER BY p.created_at DESC
 """
+
+PROJECTS_OVERVIEW_SQL = """
+SELECT (SELECT count(DISTINCT id) FROM projects) AS projects,
+       (SELECT count(DISTINCT user_id) FROM projects) AS owners,
+       (SELECT count(DISTINCT x.id) FROM prospects x WHERE x.project_id IN (SELECT id FROM projects)) AS prospects,
+       (SELECT count(DISTINCT x.id) FROM prospects x
+         WHERE x.status = 'done' AND x.project_id IN (SELECT id FROM projects)) AS completed_orders
+"""

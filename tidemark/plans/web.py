@@ -220,3 +220,31 @@ SELECT date, count(*) AS sessions, count(DISTINCT user_pseudo_id) AS total_users
        count(*) FILTER (WHERE engaged) AS engaged_sessions
 FROM s WHERE date BETWEEN DATE '{_CUT30}' AND DATE '{_CUT1}' GROUP BY date
 """
+
+SIGNUP_JOURNEYS_SQL = """
+WITH x AS (SELECT DISTINCT * FROM web_events),
+e AS (SELECT user_pseudo_id, event_timestamp, event_name, traffic_source.source AS source FROM x),
+f AS (SELECT DISTINCT ON (user_pseudo_id) user_pseudo_id, event_timestamp AS first_ts, source FROM e
+      ORDER BY user_pseudo_id, event_timestamp, source NULLS FIRST),
+s AS (SELECT user_pseudo_id, min(event_timestamp) AS signup_ts FROM e WHERE event_name = 'sign_up' GROUP BY 1),
+p AS (SELECT e.user_pseudo_id, count(*) AS pages FROM e JOIN s ON s.user_pseudo_id = e.user_pseudo_id
+      WHERE e.event_name = 'page_view' AND e.event_timestamp < s.signup_ts GROUP BY 1)
+SELECT f.source, count(*) AS visitors, count(s.signup_ts) AS signups,
+       100.0::DOUBLE * count(s.signup_ts) / count(*) AS conversion_pct,
+       avg(CASE WHEN s.signup_ts IS NOT NULL THEN coalesce(p.pages, 0) END) AS avg_pages_before_signup,
+       avg((s.signup_ts - f.first_ts) / 60e6) AS avg_minutes_to_signup
+FROM f LEFT JOIN s ON s.user_pseudo_id = f.user_pseudo_id LEFT JOIN p ON p.user_pseudo_id = f.user_pseudo_id
+GROUP BY f.source
+"""
+
+_START, _END = days_before(REPORT_AS_OF, 30), days_before(REPORT_AS_OF, 1)
+
+TRAFFIC_BY_SOURCE_SQL = f"""
+WITH {_SESSIONS_CTE.replace("AS engaged", "AS engaged, arg_min(traffic_source, (event_timestamp, event_date)) AS ts")}
+SELECT DATE '{_START}' AS date_range_start, DATE '{_END}' AS date_range_end, ts.source AS source,
+       ts.medium AS medium, ts.name AS campaign, count(*) AS sessions, count(DISTINCT user_pseudo_id) AS users,
+       count(DISTINCT CASE WHEN is_new THEN user_pseudo_id END) AS new_users,
+       1.0::DOUBLE - count(*) FILTER (WHERE engaged) / count(*) AS bounce_rate
+FROM s WHERE date BETWEEN DATE '{_START}' AND DATE '{_END}'
+GROUP BY ALL ORDER BY sessions DESC, source NULLS FIRST, medium NULLS FIRST, campaign NULLS FIRST LIMIT 1000
+"""
