@@ -248,3 +248,25 @@ SELECT DATE '{_START}' AS date_range_start, DATE '{_END}' AS date_range_end, ts.
 FROM s WHERE date BETWEEN DATE '{_START}' AND DATE '{_END}'
 GROUP BY ALL ORDER BY sessions DESC, source NULLS FIRST, medium NULLS FIRST, campaign NULLS FIRST LIMIT 1000
 """
+
+TRAFFIC_PAGES_SQL = f"""
+WITH {_SESSIONS_CTE},
+v AS (SELECT user_pseudo_id,
+             list_filter(event_params, lambda p: p.key = 'ga_session_id')[1].value.int_value AS sid,
+             regexp_replace(list_filter(event_params, lambda p: p.key = 'page_location')[1].value.string_value,
+                            '^[A-Za-z][A-Za-z0-9+.\\-]*://[^/?#]*', '') AS page_path,
+             NULLIF(substring(list_filter(event_params, lambda p: p.key = 'page_title')[1].value.string_value, 1, 500),
+                    '') AS page_title
+      FROM e WHERE event_name = 'page_view' AND {_ED} BETWEEN DATE '{_START}' AND DATE '{_END}'),
+pp AS (SELECT page_path, page_title, count(*) AS pageviews, count(DISTINCT user_pseudo_id) AS users
+       FROM v GROUP BY ALL),
+ps AS (SELECT page_path, page_title, avg(duration_sec) AS d,
+              1.0::DOUBLE - count(*) FILTER (WHERE engaged) / count(*) AS b
+       FROM (SELECT DISTINCT page_path, page_title, user_pseudo_id, sid FROM v WHERE sid IS NOT NULL) i
+       JOIN s USING (user_pseudo_id, sid) GROUP BY ALL)
+SELECT DATE '{_START}' AS date_range_start, DATE '{_END}' AS date_range_end, pp.page_path, pp.page_title,
+       pageviews, users, ps.d AS avg_session_duration, ps.b AS bounce_rate
+FROM pp LEFT JOIN ps ON pp.page_path IS NOT DISTINCT FROM ps.page_path
+                    AND pp.page_title IS NOT DISTINCT FROM ps.page_title
+ORDER BY pageviews DESC, pp.page_path, pp.page_title LIMIT 5000
+"""
