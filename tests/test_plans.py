@@ -25,3 +25,16 @@ def test_prefix_filter_reaches_the_scan(spark, sf_dir):
 def test_no_python_evaluation(spark, sf_dir, job):
     plan = _plan(job(spark, sf_dir))
     assert "EvalPython" not in plan and "MapInPandas" not in plan
+
+
+@pytest.mark.parametrize("job", [jobs.export_attribution, jobs.sync_tasks, jobs.chunk_transcripts])
+def test_results_do_not_depend_on_partition_count(spark, sf_dir, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(tuple(r) for r in job(spark, sf_dir).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(tuple(r) for r in job(spark, sf_dir).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
