@@ -30,15 +30,17 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
-def in_blocks(docs: DataFrame, total_bytes: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def in_blocks(docs: DataFrame, total_bytes: int, block_bytes: int = BLOCK_BYTES, carry: bool = False) -> DataFrame:
     """``doc_id, text, block``: every row with the block it belongs to; a null text is empty.
 
+    ``carry`` adds ``row``, all columns but the text.
+
     The block depends on the row's content alone, so each pass finds the same documents.
     """
     blocks = max(1, math.ceil(total_bytes / block_bytes))
+    rest = [F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")] if carry else []
     return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
+        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), *rest, F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"))
 
 
 def pack(*arrays: np.ndarray) -> bytes:
