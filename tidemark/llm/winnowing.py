@@ -64,25 +64,29 @@ def likeness(a: str, b: str) -> Column:
     return F.when(both == 0, 1.0).otherwise(shared / both)
 
 
-def with_next(docs: DataFrame, total_bytes: int, columns: list[str]) -> DataFrame:
-    """Add ``next``: ``columns`` of the row that follows by descending ``doc_id``; after the last comes the first.
+def in_slices(docs: DataFrame, total_bytes: int) -> DataFrame:
+    """Deal rows out by ranges of ``doc_id``, such that each row's follower is in the same slice.
 
-    Rows are ordered within slices of the range of numbers; only each slice's first and last
-    rows meet across slices. Null numbers come last; rows of equal number are ordered by text.
+    Rows follow each other by descending ``doc_id``, null ones last, and the last by the first.
+    The first rows of a slice also go to the one before it, as guests; these rows are looked up
+    in a table of one row of numbers for each ``SLICE_BYTES`` of text.
     """
     low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
     width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / max(1, math.ceil(total_bytes / SLICE_BYTES))))
-    sliced = docs.withColumn("_slice", F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1)))
-    order = Window.partitionBy("_slice").orderBy(F.desc_nulls_last("doc_id"), "text")
-    sliced = sliced.withColumn("next", F.lead(F.struct(*columns)).over(order)).withColumn("_row", F.row_number().over(order))
-    heads = sliced.where("_row = 1").select("_slice", F.struct(*columns).alias("_head"))
+    own = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1))
+    ranges = docs.groupBy(own.alias("_slice")).agg(F.max("doc_id").alias("_head"))
     down = Window.orderBy(F.desc("_slice"))  # one row per slice
-    whole = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follow = heads.select("_slice").select(
-        F.col("_slice").alias("_from"), F.coalesce(F.lead("_slice").over(down), F.first("_slice").over(whole)).alias("_slice"))
-    heads = follow.join(heads, "_slice").select(F.col("_from").alias("_slice"), "_head")
-    ends = sliced.where("next IS NULL").join(heads, "_slice").withColumn("next", F.col("_head")).drop("_head")
-    return sliced.where("next IS NOT NULL").unionByName(ends).drop("_slice", "_row")
+    last = F.first("_slice").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    heads = ranges.select(F.col("_slice").alias("_from"), F.coalesce(F.lag("_slice").over(down), last).alias("_before"), "_head")
+    placed = docs.withColumn("_from", own).join(F.broadcast(heads), "_from")
+    guest = F.when(F.col("doc_id").eqNullSafe(F.col("_head")), F.array(F.col("_from"), F.col("_before"))).otherwise(F.array("_from"))
+    return placed.select(*docs.columns, F.posexplode(guest).alias("_guest", "_slice")).repartition("_slice")
+
+
+def with_next(sliced: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next``, ``columns`` of the following row, to rows from ``in_slices``; equal numbers are ordered by text."""
+    order = Window.partitionBy("_slice").orderBy("_guest", F.desc_nulls_last("doc_id"), "text")
+    return sliced.withColumn("next", F.lead(F.struct(*columns)).over(order)).where("_guest = 0").drop("_slice", "_guest")
 
 
 def edited_fingerprints(docs: DataFrame) -> DataFrame:
@@ -92,8 +96,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     near_next``. A null text is empty; rows are kept one to one; other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    marked = winnow(texts, "text", "marks").select("doc_id", "text", hashes("marks").alias("own"))
-    rows = with_next(marked, text_bytes(docs), ["text", "own"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    marked = winnow(in_slices(texts, text_bytes(docs)), "text", "marks").withColumn("own", hashes("marks")).drop("marks")
+    rows = with_next(marked, ["text", "own"]).withColumn("n_chars", F.char_length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int")), F.substring("next.text", F.lit(1), half))
     rows = rows.select("doc_id", "n_chars", "own", F.col("next.own").alias("following"), edited.alias("edited"))
