@@ -40,7 +40,7 @@ def test_toxicity_of_documents_not_learnt_from(spark, corpus):
 
 
 def test_toxicity_with_one_label_only():
-    assert toxicity.fit(["a b"], np.array([False])).middle > 0 > toxicity.fit(["a b"], np.array([True])).middle
+    assert toxicity.fit([{"a"}], np.array([False])).middle > 0 > toxicity.fit([{"a"}], np.array([True])).middle
 
 
 def test_counts_equal_their_definition():

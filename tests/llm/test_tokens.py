@@ -66,7 +66,7 @@ def test_packing_is_exact_and_keeps_the_mix(spark, rows, weights):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
     window = 64
-    pieces = pack(spark.createDataFrame(rows, SCHEMA).repartition(3), tokenizer_file("byte_bpe_50k.json"), window, weights).collect()
+    pieces = pack(spark.createDataFrame(rows, SCHEMA).repartition(3), tokenizer_file("byte_bpe_50k.tiktoken"), window, weights).collect()
     want = sorted(str(tokenizer.encode(t or "", add_special_tokens=False).ids + [1]) for d, t, _, _ in rows if d not in (None, 3))
     docs, sequences = {}, {}
     for p in pieces:
@@ -94,5 +94,5 @@ def test_every_window_has_the_target_shares():
 
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
-    assert pack(docs, tokenizer_file("byte_bpe_50k.json")).collect() == []
+    assert pack(docs, tokenizer_file("byte_bpe_50k.tiktoken")).collect() == []
     assert count_tokens(docs, tokenizer_file(VOCABULARY)).collect() == encode_texts(docs, tokenizer_file(RANKS)).collect() == []

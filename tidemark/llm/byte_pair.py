@@ -32,10 +32,11 @@ class Encoder:
 
     def __init__(self, content: bytes):
         transducer, split = MergeTransducer(read_ranks(content)), regex.compile(PATTERN).findall
+        # Words with different punctuation share parts, so these are remembered too.
+        parts = Remembered(lambda part: np.array(transducer.encode(part.encode()), "<i4").tobytes(), 300_000)
 
         def encode(text: str) -> bytes:
-            ids = [i for part in split(text) for i in transducer.encode(part.encode())]
-            return np.array(ids, "<i4").tobytes()
+            return b"".join(map(parts.__getitem__, split(text)))
 
         self.first, self.later = encode, Remembered(lambda word: encode(" " + word))
 

@@ -14,12 +14,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tidemark.llm.blocks import read_documents
+from tidemark.llm.byte_pair import PATTERN, read_ranks
 from tidemark.llm.pieces import Remembered, id_lists, in_small_batches, split_words, tokenizer_file
 from tidemark.session import workspace
 
@@ -92,14 +93,13 @@ class Rounds:
 
 
 class Encoder:
-    """Ids of whole texts by a tokenizer file, remembered by word."""
+    """Ids of whole texts by a rank file, remembered by word; names of special tokens are ordinary text."""
 
-    def __init__(self, content: str):
-        tokenizer = Tokenizer.from_str(content)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    def __init__(self, content: bytes):
+        library = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(content), special_tokens={})
 
         def encode(text: str) -> bytes:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+            return np.array(library.encode_ordinary(text), "<i4").tobytes()
 
         self.first, self.later = encode, Remembered(lambda word: encode(" " + word))
 
@@ -109,15 +109,15 @@ class Encoder:
 
 
 @lru_cache(2)
-def encoder(content: str) -> Encoder:
-    """The encoder of a tokenizer file, kept by the Python worker for its next task."""
+def encoder(content: bytes) -> Encoder:
+    """The encoder of a rank file, kept by the Python worker for its next task."""
     return Encoder(content)
 
 
-def queued_tokens(docs: DataFrame, tokenizer: str, end: int) -> DataFrame:
+def queued_tokens(docs: DataFrame, rank_file: str, end: int) -> DataFrame:
     """``doc_id, source, part, ahead, size, ids``: each row's tokens, and how many tokens of
     its source stand before it in the same ``part`` (the task that encoded it)."""
-    with open(tokenizer, encoding="utf-8") as file:
+    with open(rank_file, "rb") as file:
         content = file.read()
 
     def run(batches):
@@ -153,7 +153,7 @@ def _pieces(rows: list[tuple], queue: int, rounds: Rounds, window: int) -> list[
     return out
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, weights: dict[str | None, float] | None = None,
+def pack(docs: DataFrame, rank_file: str, window: int = WINDOW, weights: dict[str | None, float] | None = None,
          end: int = END_OF_TEXT) -> DataFrame:
     """Pieces of documents with their places in sequences of ``window`` tokens.
 
@@ -167,7 +167,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, weights: dict[st
     gives an empty result.
     """
     spark, folder = docs.sparkSession, workspace(docs.sparkSession, "packing")
-    queued_tokens(docs, tokenizer, end).write.parquet(folder)  # parts and places stay as they are from here on
+    queued_tokens(docs, rank_file, end).write.parquet(folder)  # parts and places stay as they are from here on
     rows = spark.read.parquet(folder)
     parts = rows.groupBy("source", "part").agg(F.sum("size").alias("size"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -198,5 +198,5 @@ def pack(docs: DataFrame, tokenizer: str, window: int = WINDOW, weights: dict[st
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in 2,048-token sequences, with a checksum of their ids."""
-    return pack(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.json")).select(
+    return pack(read_documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

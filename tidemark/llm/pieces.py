@@ -30,7 +30,7 @@ def split_words(text: str) -> list[str]:
 class Remembered(dict):
     """Results of a function by its argument, forgotten together once there are ``limit``."""
 
-    def __init__(self, make: Callable, limit: int = 300_000):
+    def __init__(self, make: Callable, limit: int = 600_000):
         super().__init__()
         self.make, self.limit = make, limit
 

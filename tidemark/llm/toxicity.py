@@ -13,6 +13,7 @@ with the machine trained so far, and learns it against the words of clean ones.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass
 
@@ -30,7 +31,7 @@ SPAN = 5
 DECAY = 0.7
 LETTER_BITS = 7
 LANDMARKS = 256
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 STEMS = 5
 REMEMBERED = 400_000
 #: Letters from, to and onwards of each subsequence in a stretch of SPAN, with its weight.
@@ -96,21 +97,27 @@ class Scorer:
         return [(get(w := max(sorted(t), key=get)), w) if t else (-9.0, "") for t in texts]
 
 
+def _stems(word: str) -> list[str]:
+    return [word[i:i + STEMS] for i in range(max(1, len(word) - STEMS + 1))]
+
+
 def _first_guess(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     """For each toxic text the word with the stem that most sets toxic texts apart."""
-    stems = [{w[i:i + STEMS] for w in t for i in range(max(1, len(w) - STEMS + 1))} for t in texts]
-    bad = Counter(s for t, y in zip(stems, toxic, strict=True) if y for s in t)
-    good = Counter(s for t, y in zip(stems, toxic, strict=True) if not y for s in t)
+    bad, good = Counter(), Counter()
+    for text, y in zip(texts, toxic, strict=True):
+        if y:
+            bad.update({s for w in text for s in _stems(w)})
+    for text, y in zip(texts, toxic, strict=True):
+        if not y:
+            good.update(bad.keys() & {s for w in text for s in _stems(w)})
     n_bad, n_good = toxic.sum(), (~toxic).sum()
 
     def contrast(stem: str) -> float:
-        a, b = bad[stem], good[stem]
-        share = (a + b) / (n_bad + n_good)
-        return (a / n_bad - b / max(n_good, 1)) / np.sqrt(share * (1 - share + 1e-9) + 1e-9)
+        share = (bad[stem] + good[stem]) / (n_bad + n_good)
+        return (bad[stem] / n_bad - good[stem] / max(n_good, 1)) / np.sqrt(share * (1 - share + 1e-9) + 1e-9)
 
     value = {s: contrast(s) for s in bad}
-    return [max(sorted(t), key=lambda w: max(value[w[i:i + STEMS]] for i in range(max(1, len(w) - STEMS + 1)))) if t else ""
-            for t, y in zip(texts, toxic, strict=True) if y]
+    return [max(sorted(t), key=lambda w: max(value[s] for s in _stems(w))) if t else "" for t, y in zip(texts, toxic, strict=True) if y]
 
 
 def _machine(landmarks: list[str], words: list[str], signs: np.ndarray, weight: np.ndarray) -> Model:
@@ -150,11 +157,11 @@ def _curve(scores: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return 4.0 / max(1e-6, scores[toxic].mean() - scores[~toxic].mean()), float(middle)
 
 
-def fit(texts: list[str], toxic: np.ndarray, rounds: int = 4) -> Model:
-    """A model of labelled texts; without both labels it scores all texts as the label that is there."""
+def fit(words: list[set[str]], toxic: np.ndarray, rounds: int = 4) -> Model:
+    """A model of labelled texts, each as its words; without both labels it scores all texts as the one there is."""
     if toxic.all() or not toxic.any():
         return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 1.0, -1.0 if toxic.any() else 1.0)
-    words, rng = [words_of(t) for t in texts], np.random.default_rng(3)
+    rng = np.random.default_rng(3)
     clean = [w for w, y in zip(words, toxic, strict=True) if not y]
     common = [w for w, _ in Counter(w for t in clean for w in t).most_common(LANDMARKS // 4)]
     vocabulary = sorted(set().union(*clean))
@@ -194,8 +201,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     """A model of at most ``rows`` labelled documents."""
-    known = sorted((r.doc_id, r.text, r.label) for r in labelled_rows(docs, labels, "toxic", rows).collect())
-    return fit([t for _, t, _ in known], np.array([y > 0 for *_, y in known], bool))
+    known = []
+    for r in labelled_rows(docs, labels, "toxic", rows).toLocalIterator():
+        known.append((r.doc_id, r.label, {sys.intern(w) for w in words_of(r.text)}))
+    known.sort(key=lambda x: (x[0], len(x[2])))
+    return fit([w for *_, w in known], np.array([y > 0 for _, y, _ in known], bool))
 
 
 def held_out(doc_id: str = "doc_id"):
