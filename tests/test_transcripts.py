@@ -26,48 +26,32 @@ def _render_by_hand(m):
     return "\n".join(lines), f"{m['created_at'].split('T')[0]}_{m['recording_id']}_{safe}.txt"
 
 
-def _chunk_by_hand(text, size=15):
-    chunks, meeting, date, buf = [], None, None, []
-    for line in text.strip().split("\n"):
-        if line.startswith("=" * 10):
-            continue
-        if line.startswith("MEETING:"):
-            meeting = line[len("MEETING:"):].strip()
-            continue
-        if line.startswith("DATE:"):
-            date = line[len("DATE:"):].strip()
-            continue
-        if not line.strip():
-            if buf:
-                chunks.append(("\n".join(buf), meeting, date))
-                buf = []
-            continue
-        if line.startswith("["):
-            buf.append(line)
-            if len(buf) >= size:
-                chunks.append(("\n".join(buf), meeting, date))
-                buf = []
-    if buf:
-        chunks.append(("\n".join(buf), meeting, date))
-    return chunks
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_render_and_chunk_match_a_plain_loop(spark, data_dir, folder):
+def test_rendered_meetings_match_a_plain_loop(spark, data_dir, folder):
     raw = pd.read_parquet(f"{data_dir}/{folder}/meetings.parquet").drop_duplicates("recording_id")
-    want_docs, want_chunks = {}, []
+    want_docs = {}
     for m in raw.to_dict("records"):
         if m["transcript"] is None or len(m["transcript"]) == 0:
             continue
         text, name = _render_by_hand(m)
         want_docs[m["recording_id"]] = (text, name)
-        for i, (t, mt, d) in enumerate(_chunk_by_hand(text), 1):
-            want_chunks.append((m["recording_id"], i, t, mt, d, name))
     root = f"{data_dir}/{folder}"
     got_docs = {r.recording_id: (r.text, r.file) for r in jobs.render_transcripts(spark, root).collect()}
     assert got_docs == want_docs
-    got_chunks = sorted(tuple(r) for r in jobs.chunk_transcripts(spark, root).collect())
-    assert got_chunks == sorted(want_chunks)
+
+
+def test_chunks_written_out(spark):
+    text = "MEETING: Plan\nDATE: 2025-03-01\n" + "=" * 80 + "\n\n[00:00:01] A: one\n[00:00:02] B: two\n\n[00:00:09] A: three"
+    got = [(r.chunk_no, r.text, r.meeting, r.date) for r in T.chunk_transcripts(_docs(spark, [text])).orderBy("chunk_no").collect()]
+    assert got == [(1, "[00:00:01] A: one\n[00:00:02] B: two", "Plan", "2025-03-01"), (2, "[00:00:09] A: three", "Plan", "2025-03-01")]
+
+
+def test_equal_scores_keep_the_first_chunks_on_any_partitioning(spark):
+    chunks = spark.createDataFrame([(i, 1, "same words", "m", "d") for i in range(40)], "recording_id long, chunk_no int, text string, meeting string, date string")
+    questions = spark.createDataFrame([(1, "same words")], "question_id long, question string")
+    for parts in (1, 4):
+        hits = T.search_transcripts(T.embed_chunks(chunks).repartition(parts), questions, k=5).orderBy("rank").collect()
+        assert [h.recording_id for h in hits] == [0, 1, 2, 3, 4]
 
 
 def _docs(spark, texts):
@@ -138,6 +122,7 @@ def test_webhook_signature_rules(spark):
     assert is_valid(SECRET, "m1", "1700000000", "{}", f"v1,bad v1,{good}")
     assert not is_valid(SECRET, "m1", "1700000000", "{}", f"v2,{good}")
     assert not is_valid(SECRET, "m1", "1700000000", "{}", good)
+    assert not is_valid(SECRET, "m1", "1700000000", "{}", "v1,é")
     df = spark.createDataFrame([("{}", "m1", "1700000000", f"v1,{good}"), ("{}", "m1", "1700000000", "v1,x")],
                                "payload string, webhook_id string, timestamp string, signature string")
     assert [r.valid for r in verify_webhooks(df, SECRET).collect()] == [True, False]

@@ -144,8 +144,13 @@ def parse_order_titles(spark, root):
     return tasks.parse_order_titles(_t(spark, root, "fulfil_tasks"))
 
 
+def _stored(spark, name: str, rows, keys: list[str]):
+    """Upsert rows into a stored table and return the table."""
+    return loads.store_upsert(Warehouse(spark, workspace(spark, name)), name, rows, keys)
+
+
 def sync_tasks(spark, root):
-    return _board(spark, root)
+    return _stored(spark, "tasks", _board(spark, root), ["task_id"])
 
 
 def task_change_counts(spark, root):
@@ -320,12 +325,18 @@ def credit_budget(spark, root):
 
 # --- behaviour snapshots -------------------------------------------------------------------
 
+def _appended(spark, name: str, rows):
+    """Append snapshot rows to a stored table and return the table."""
+    path = workspace(spark, name)
+    return spark.read.schema(rows.schema).parquet(path) if loads.append_snapshot(path, rows) else rows
+
+
 def pivot_behaviour_metrics(spark, root):
-    return behaviour.pivot_behaviour_metrics(_t(spark, root, "behaviour_snapshots"))
+    return _appended(spark, "snapshots", behaviour.pivot_behaviour_metrics(_t(spark, root, "behaviour_snapshots")))
 
 
 def behaviour_breakdowns(spark, root):
-    return behaviour.behaviour_breakdowns(_t(spark, root, "behaviour_snapshots"))
+    return _appended(spark, "breakdowns", behaviour.behaviour_breakdowns(_t(spark, root, "behaviour_snapshots")))
 
 
 def latest_snapshot(spark, root):
@@ -355,11 +366,21 @@ def events_with_param(spark, root):
 
 
 def traffic_daily(spark, root):
-    return web.traffic_daily(_t(spark, root, "web_events"), REPORT_AS_OF)
+    return _stored(spark, "traffic_daily", web.traffic_daily(_t(spark, root, "web_events"), REPORT_AS_OF), ["date"])
 
 
 def traffic_by_source(spark, root):
-    return web.traffic_by_source(_t(spark, root, "web_events"), *TRAFFIC_RANGE)
+    report, path = web.traffic_by_source(_t(spark, root, "web_events"), *TRAFFIC_RANGE), workspace(spark, "traffic-sources")
+    if not loads.replace_range(path, report, *TRAFFIC_RANGE):
+        return report
+    return spark.read.schema(report.schema).parquet(path)
+
+
+def traffic_by_place(spark, root):
+    """The stored range's traffic by country, city and device category."""
+    events = _t(spark, root, "web_events")
+    by = [web.traffic_by_place(events, *TRAFFIC_RANGE, dimension) for dimension in ("geo.country", "geo.city", "device.category")]
+    return by[0].unionByName(by[1]).unionByName(by[2])
 
 
 def traffic_pages(spark, root):
@@ -371,7 +392,7 @@ def signup_journeys(spark, root):
 
 
 def search_daily(spark, root):
-    return searchstats.search_daily(_t(spark, root, "search_stats"), REPORT_AS_OF)
+    return _stored(spark, "search_daily", searchstats.search_daily(_t(spark, root, "search_stats"), REPORT_AS_OF), ["date"])
 
 
 def search_report(spark, root):
@@ -449,11 +470,15 @@ def map_subscriptions(spark, root):
 
 
 def map_documents_with_defaults(spark, root):
-    """Accounts as a document store holds them (unset fields absent), mapped with the
-    older defaults."""
-    docs = documents.table_as_documents(_t(spark, root, "accounts"))
-    return documents.map_documents(docs, mapping.ACCOUNT_SPEC, defaults=mapping.ACCOUNT_DEFAULTS,
-                                   synced_at=SYNCED_AT)
+    """Accounts, subscriptions and orders as a document store holds them (unset fields
+    absent), mapped with the older defaults; ``collection`` says which a row is from."""
+    mapped = [documents.map_documents(documents.table_as_documents(_t(spark, root, name)), spec, defaults=defaults, synced_at=SYNCED_AT)
+              .withColumn("status", F.col("status").cast("string") if "status" in [t for _, t, _ in spec] else F.lit(None).cast("string"))
+              .withColumn("collection", F.lit(name))
+              for name, spec, defaults in (("accounts", mapping.ACCOUNT_SPEC, mapping.ACCOUNT_DEFAULTS),
+                                           ("subscriptions", mapping.SUBSCRIPTION_SPEC, mapping.SUBSCRIPTION_DEFAULTS),
+                                           ("market_orders", mapping.ORDER_SPEC, mapping.ORDER_DEFAULTS))]
+    return mapped[0].unionByName(mapped[1], allowMissingColumns=True).unionByName(mapped[2], allowMissingColumns=True)
 
 
 def table_inventory(spark, root):
@@ -483,7 +508,8 @@ def export_results(spark, root):
 
 
 def _task_documents(spark, root):
-    return documents.table_as_documents(_t(spark, root, "fulfil_tasks").dropDuplicates(["id"]))
+    """Every fetched version of a task; a page that was fetched twice counts once."""
+    return documents.table_as_documents(_t(spark, root, "fulfil_tasks").dropDuplicates(["id", "fetched_at"]))
 
 
 def export_documents(spark, root):
@@ -510,10 +536,20 @@ def replace_search_range(spark, root):
 
 
 def domain_history_lookup(spark, root):
-    """All detail-view rows of the most opened domain (equality filter at the scan)."""
+    """The metrics over time of the most opened domain (equality filter at the scan)."""
     opens = _t(spark, root, "detail_opens")
     top = opens.groupBy("domain").count().orderBy(F.col("count").desc(), "domain").first()
-    return usage.domain_lookup(opens, top.domain if top else "")
+    return usage.domain_lookup(_t(spark, root, "domain_history"), top.domain if top else "")
+
+
+def unit_spend(spark, root):
+    """Units each account spent, by action."""
+    return marketplace.unit_spend(_t(spark, root, "unit_ledger"), _t(spark, root, "accounts"))
+
+
+def starting_balance(spark, root):
+    """What each account's balance was before it spent any units."""
+    return marketplace.starting_balance(_t(spark, root, "accounts"), _t(spark, root, "unit_ledger"))
 
 
 REFRESH_ACCOUNTS_SQL = f"""
@@ -559,7 +595,7 @@ FROM (SELECT DISTINCT * FROM search_stats WHERE data_date BETWEEN DATE '{a}' AND
 
 def match_buyable(spark, root):
     """Domains submitted to the price finder that are on sale in the marketplace."""
-    candidates = marketplace.searched_domains(_t(spark, root, "request_log").dropDuplicates(["id"]))
+    candidates = marketplace.searched_domains(_t(spark, root, "request_log"))
     return marketplace.match_buyable(candidates, _t(spark, root, "market_orders"))
 
 

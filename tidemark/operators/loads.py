@@ -19,7 +19,7 @@ import datetime as dt
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidemark.sources.warehouse import Warehouse
@@ -71,19 +71,16 @@ def append_after_watermark(wh: Warehouse, table: str, source: DataFrame, ts_col:
     target = wh.read(table)
     started = time.monotonic()
     if full or target is None or target.isEmpty():
-        rows, mark = source.cache(), None
-        n = rows.count()
-        wh.publish(table, rows, partition_by)
+        mark, counted = None, Observation()
+        wh.publish(table, source.observe(counted, F.count(F.lit(1)).alias("n")), partition_by)
     else:
         rows, mark = rows_after_watermark(source, target, ts_col)
-        rows = rows.cache()
-        n = rows.count()
-        if n:
-            writer = rows.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(wh.current_path(table))
-    rows.unpersist()
+        counted = Observation()
+        writer = rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(wh.current_path(table))
+    n = counted.get["n"]  # counted while the rows were written
     seconds = max(time.monotonic() - started, 1e-9)
     return {"rows_loaded": n, "watermark": mark, "seconds": seconds, "rows_per_second": n / seconds}
 
@@ -93,8 +90,8 @@ def backfill_plan(source: DataFrame, target: DataFrame | None, ts_col: str = "ti
     """Source rows per day from the watermark's day on (every day with no target)."""
     start = None
     if target is not None:
-        mark = target.agg(F.max(ts_col).alias("m")).first().m
-        start = mark.date() if mark is not None else None
+        # The day is taken by the session's clock, as the source's own days are, not by the driver's.
+        start = target.agg(F.to_date(F.max(ts_col)).alias("day")).first().day
     rows = source if start is None else source.filter(F.col(date_col) >= F.lit(start))
     return rows.groupBy(date_col).agg(F.count(F.lit(1)).alias("rows")).orderBy(date_col), start
 
@@ -149,6 +146,13 @@ def upsert(target: DataFrame | None, incoming: DataFrame, keys: Sequence[str],
     return kept.unionByName(incoming, allowMissingColumns=True)
 
 
+def store_upsert(wh: Warehouse, table: str, incoming: DataFrame, keys: Sequence[str],
+                 synced_at: dt.datetime | None = None) -> DataFrame:
+    """Upsert rows into a stored table and return it as stored."""
+    wh.publish(table, upsert(wh.read(table), incoming, keys, synced_at=synced_at))
+    return wh.read(table)
+
+
 def upsert_changed(target: DataFrame | None, incoming: DataFrame, key: str, version_col: str):
     """Apply incoming rows unless both versions are set and the stored one is not older.
 
@@ -184,9 +188,8 @@ def append_snapshot(path: str, rows: DataFrame, snapshot_time: dt.datetime | Non
     """Stamp and append rows with no de-duplication; empty input is skipped."""
     if snapshot_time is not None:
         rows = rows.withColumn("snapshot_time", F.lit(snapshot_time).cast("timestamp"))
-    rows = rows.cache()
-    n = rows.count()
-    if n:
-        rows.write.mode("append").parquet(path)
-    rows.unpersist()
-    return n
+    if rows.isEmpty():
+        return 0
+    counted = Observation()
+    rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    return counted.get["n"]

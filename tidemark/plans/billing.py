@@ -49,10 +49,10 @@ def mrr(subs: DataFrame) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("active_subscriptions"), F.sum("price").alias("mrr"),
             F.count_if("risk").alias("at_risk"),
             F.sum(F.when(F.col("risk"), F.col("price")).otherwise(0.0)).alias("revenue_at_risk")]
-    # rollup adds the grand total row (plan NULL) in the same aggregation.
-    rolled = active.rollup("plan").agg(*aggs, F.grouping("plan").alias("_g"))
-    return rolled.select(F.when(F.col("_g") == 1, F.lit("total")).otherwise(F.col("plan")).alias("plan"),
-                         "active_subscriptions", "mrr", "at_risk", "revenue_at_risk")
+    per_plan = active.groupBy("plan").agg(*aggs)
+    # The total has a row even if nothing is active.
+    total = per_plan.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in per_plan.dtypes[1:]])
+    return per_plan.unionByName(total.withColumn("plan", F.lit("total")))
 
 
 def user_base(accounts: DataFrame, logs: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:

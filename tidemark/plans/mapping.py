@@ -42,8 +42,8 @@ ACCOUNT_DEFAULTS = {"is_publisher": False, "balance": 0.0}
 
 SUBSCRIPTION_SPEC = [("_id", "id", "string"), ("user_id", "user_id", "string"), ("type", "type", "string"),
                      ("amount", "amount", "int"), ("currency", "currency", "string"),
-                     ("stripe_status", "stripe_status", "string")]
-SUBSCRIPTION_DEFAULTS = {"amount": 0}
+                     ("stripe_status", "stripe_status", "string"), ("cancel_at_period_end", "cancel_at_period_end", "boolean")]
+SUBSCRIPTION_DEFAULTS = {"amount": 0, "currency": "usd", "cancel_at_period_end": False}
 
 ORDER_SPEC = [("_id", "id", "string"), ("order_id", "order_id", "bigint"), ("domain", "domain", "string"),
               ("price", "price", "double"), ("status", "status", "string"),

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import first_match, try_cast
+from tidemark.functions.columns import try_cast
+from tidemark.operators.dedup import unique_by
 from tidemark.plans.orders import best_offers
 
 # A pasted quote line: a domain, then optionally a price with or without "$".
@@ -40,7 +41,7 @@ def compare_quotes(quotes: DataFrame, offers: DataFrame, line_col: str = "line")
 def match_buyable(candidates: DataFrame, offers: DataFrame, domain_col: str = "domain") -> DataFrame:
     """Candidate domains (referring domains, search results) that are for sale, with the
     best price, seller and offer count."""
-    best = best_offers(offers).withColumn("domain", normalise_domain("domain"))
+    best = best_offers(offers.withColumn("domain", normalise_domain("domain")))
     c = candidates.select(normalise_domain(domain_col).alias("domain")).distinct()
     return c.join(best, "domain")
 
@@ -49,7 +50,8 @@ def searched_domains(logs: DataFrame) -> DataFrame:
     """Domains and quoted prices submitted to the price finder (one row per listing)."""
     body = F.from_json(F.col("request_body"), "search string").getField("search")
     items = F.from_json(body, "array<struct<name: string, price: string>>")
-    r = logs.filter(F.col("url").contains("/api/domains/search") & F.col("request_body").isNotNull())
+    r = unique_by(logs, ["id"], ["timestamp", "request_body"],
+                  F.col("url").contains("/api/domains/search") & F.col("request_body").isNotNull())
     return (r.select("id", "timestamp", F.explode(items).alias("i"))
             .select("id", "timestamp", F.col("i.name").alias("domain"),
                     try_cast(F.col("i.price"), "double").alias("price")))
@@ -58,7 +60,7 @@ def searched_domains(logs: DataFrame) -> DataFrame:
 def catalogue_from_searches(logs: DataFrame) -> DataFrame:
     """Publisher catalogue seen through the price finder: per domain, the latest known
     price, its top-level domain, and how often it was searched."""
-    s = searched_domains(logs.dropDuplicates(["id"])).withColumn("domain", normalise_domain("domain"))
+    s = searched_domains(logs).withColumn("domain", normalise_domain("domain"))
     return s.groupBy("domain").agg(
         F.max_by("price", F.when(F.col("price").isNotNull(), F.struct("timestamp", "id"))).alias("price"),
         F.count(F.lit(1)).alias("searches")).withColumn("tld", F.substring_index("domain", ".", -1))
@@ -93,22 +95,24 @@ def filter_catalog(catalog: DataFrame, ranges: dict | None = None, multi: dict |
 
 def link_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     """Changes between two crawls of placed links, keyed by (page_url, target_domain):
-    page removed, link removed, URL changed, anchor changed, follow turned to nofollow."""
+    page removed, link removed, URL changed, anchor changed, follow turned to nofollow.
+
+    A link that is still there has one row for each thing that changed about it."""
     keys = ["page_url", "target_domain"]
     p = previous.select(*keys, "target_url", "anchor", "rel")
     pages = current.select("page_url").distinct().withColumn("_page", F.lit(True))
     c = current.select(*keys, F.col("target_url").alias("c_url"), F.col("anchor").alias("c_anchor"),
                        F.col("rel").alias("c_rel"), F.lit(True).alias("_link"))
     j = p.join(pages, "page_url", "left").join(c, keys, "left")
-    change = first_match([
-        (F.col("_page").isNull(), "page removed"),
-        (F.col("_link").isNull(), "link removed"),
+    edits = F.array_compact(F.array(*(F.when(is_so, F.lit(name)) for is_so, name in [
         (~F.col("target_url").eqNullSafe(F.col("c_url")), "url changed"),
         (~F.col("anchor").eqNullSafe(F.col("c_anchor")), "anchor changed"),
         (~F.coalesce(F.col("rel"), F.lit("")).contains("nofollow")
          & F.coalesce(F.col("c_rel"), F.lit("")).contains("nofollow"), "nofollow"),
-    ])
-    return j.withColumn("change", change).filter(F.col("change").isNotNull()).select(
+    ])))
+    changes = (F.when(F.col("_page").isNull(), F.array(F.lit("page removed")))
+               .when(F.col("_link").isNull(), F.array(F.lit("link removed"))).otherwise(edits))
+    return j.withColumn("change", F.explode(changes)).select(
         *keys, "change", "target_url", F.col("c_url").alias("new_target_url"), "anchor",
         F.col("c_anchor").alias("new_anchor"), "rel", F.col("c_rel").alias("new_rel"))
 

@@ -7,7 +7,7 @@ not multiplied out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import pct_one_decimal
@@ -19,6 +19,11 @@ PROSPECT_STAGES = ["backlog", "outreach", "responded", "ok_to_proceed", "publica
                    "invoice_requested", "paid", "done"]
 
 
+def order_completed() -> Column:
+    """A prospect's order is completed once it is done and its link is live."""
+    return (F.col("status") == "done") & F.col("live_link").isNotNull()
+
+
 def low_balance_users(accounts: DataFrame, subs: DataFrame, below: float = 100) -> DataFrame:
     """Accounts under a balance, one row per subscription (kept when they have none)."""
     a = accounts.filter(F.col("balance").isNotNull() & (F.col("balance") < below)) \
@@ -51,12 +56,12 @@ def _prospect_counts(projects: DataFrame, prospects: DataFrame) -> DataFrame:
 
 
 def projects_overview(projects: DataFrame, prospects: DataFrame) -> DataFrame:
-    """Distinct projects, owners, prospects and completed project orders (prospects marked
-    done); children pointing at no project do not count."""
+    """Distinct projects, owners, prospects and completed project orders; children pointing
+    at no project do not count."""
     kept = prospects.join(projects.select(F.col("id").alias("project_id")), "project_id", "left_semi")
     p = projects.agg(F.countDistinct("id").alias("projects"), F.countDistinct("user_id").alias("owners"))
     c = kept.agg(F.countDistinct("id").alias("prospects"),
-                 F.countDistinct(F.when(F.col("status") == "done", F.col("id"))).alias("completed_orders"))
+                 F.countDistinct(F.when(order_completed(), F.col("id"))).alias("completed_orders"))
     return p.crossJoin(c)  # two one-row tables
 
 
@@ -85,7 +90,7 @@ def top_project_owners(accounts: DataFrame, projects: DataFrame, prospects: Data
     prospects with a live link), with the account's active plan; ranked by prospects."""
     child = prospects.groupBy(F.col("project_id").alias("id")).agg(
         F.count(F.lit(1)).alias("prospects"), F.count_if(F.col("status") == "done").alias("done"),
-        F.count_if((F.col("status") == "done") & F.col("live_link").isNotNull()).alias("completed_orders"))
+        F.count_if(order_completed()).alias("completed_orders"))
     per_project = projects.select("id", "user_id").join(child, "id", "left")
     per_user = per_project.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("projects"),
@@ -147,5 +152,5 @@ SELECT (SELECT count(DISTINCT id) FROM projects) AS projects,
        (SELECT count(DISTINCT user_id) FROM projects) AS owners,
        (SELECT count(DISTINCT x.id) FROM prospects x WHERE x.project_id IN (SELECT id FROM projects)) AS prospects,
        (SELECT count(DISTINCT x.id) FROM prospects x
-         WHERE x.status = 'done' AND x.project_id IN (SELECT id FROM projects)) AS completed_orders
+         WHERE x.status = 'done' AND x.live_link IS NOT NULL AND x.project_id IN (SELECT id FROM projects)) AS completed_orders
 """

@@ -262,8 +262,8 @@ def url_prefix_lookup(logs: DataFrame, prefix: str) -> DataFrame:
 
 
 def domain_lookup(history: DataFrame, domain: str) -> DataFrame:
-    """All rows of one domain from a domain-keyed history series (equality at the scan)."""
-    return history.filter(F.col("domain") == domain)
+    """All different rows of one domain from a domain-keyed history series (equality at the scan)."""
+    return history.filter(F.col("domain") == domain).distinct()
 
 
 _CUT90 = days_before(REPORT_AS_OF, 90)

@@ -36,7 +36,8 @@ def unique_events(events: DataFrame) -> DataFrame:
 def daily_event_rollup(events: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """Per export day, newest first: events, visitors, page views, and "sessions" counted
     as distinct visitor-plus-instant pairs (event instants, not real sessions)."""
-    e = unique_events(events.filter(event_day() >= F.lit(days_before(as_of, days))))
+    e = unique_events(events.filter(
+        (F.col("event_date") >= days_before(as_of, days).strftime("%Y%m%d")) & event_day().isNotNull()))
     return (e.groupBy(event_day().alias("date")).agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct("user_pseudo_id").alias("users"),
         F.count_if(F.col("event_name") == "page_view").alias("page_views"),
@@ -52,11 +53,20 @@ def events_with_param(events: DataFrame, key: str, pattern: str) -> DataFrame:
                     F.col("traffic_source.source").alias("source"))
 
 
-def sessions(events: DataFrame) -> DataFrame:
-    """One row per (visitor, ga_session_id) with the session's date (event_date of its
-    earliest event), acquisition of its earliest event, duration and engagement."""
-    e = unique_events(events).withColumn("sid", param("ga_session_id", "int_value"))
-    e = e.filter(F.col("sid").isNotNull())
+def shard_range(start: dt.date, end: dt.date) -> Column:
+    """Events of the days from ``start`` to ``end``, as a text comparison that prunes at the scan."""
+    return F.col("event_date").between(start.strftime("%Y%m%d"), end.strftime("%Y%m%d"))
+
+
+def sessions(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per (visitor, ga_session_id) with an event from ``start`` to ``end``: the
+    session's date (event_date of its earliest event), acquisition of its earliest event,
+    duration and engagement, from all of its events.
+
+    Only the events of such sessions are shuffled whole; the range finds the sessions."""
+    with_sid = events.withColumn("sid", param("ga_session_id", "int_value")).filter(F.col("sid").isNotNull())
+    touched = with_sid.filter(shard_range(start, end)).select("user_pseudo_id", "sid").distinct()
+    e = unique_events(with_sid.join(touched, ["user_pseudo_id", "sid"], "left_semi"))
     first = F.min(F.struct("event_timestamp", "event_date", "traffic_source"))
     s = e.groupBy("user_pseudo_id", "sid").agg(
         first.alias("first"),
@@ -84,7 +94,8 @@ def _session_metrics() -> list[Column]:
 
 def traffic_daily(events: DataFrame, as_of: dt.date, days: int = 30) -> DataFrame:
     """Daily traffic over [as_of - days, as_of - 1], sessions dated by their first event."""
-    s = sessions(events).filter(F.col("date").between(days_before(as_of, days), days_before(as_of, 1)))
+    start, end = days_before(as_of, days), days_before(as_of, 1)
+    s = sessions(events, start, end).filter(F.col("date").between(start, end))
     out = s.groupBy("date").agg(*_session_metrics())
     return out.select("date", "sessions", F.col("users").alias("total_users"), "new_users", "pageviews",
                       "avg_session_duration",
@@ -94,7 +105,7 @@ def traffic_daily(events: DataFrame, as_of: dt.date, days: int = 30) -> DataFram
 
 def traffic_by_source(events: DataFrame, start: dt.date, end: dt.date, limit: int = 1000) -> DataFrame:
     """Sessions, users, new users and bounce rate by first-event source, medium, campaign."""
-    s = sessions(events).filter(F.col("date").between(start, end))
+    s = sessions(events, start, end).filter(F.col("date").between(start, end))
     s = s.select("*", F.col("traffic_source.source").alias("source"),
                  F.col("traffic_source.medium").alias("medium"), F.col("traffic_source.name").alias("campaign"))
     out = s.groupBy("source", "medium", "campaign").agg(*_session_metrics())
@@ -104,6 +115,18 @@ def traffic_by_source(events: DataFrame, start: dt.date, end: dt.date, limit: in
     return out.orderBy(F.col("sessions").desc(), "source", "medium", "campaign").limit(limit)
 
 
+def traffic_by_place(events: DataFrame, start: dt.date, end: dt.date, dimension: str) -> DataFrame:
+    """Sessions, users, new users and bounce rate by a dimension of the sessions' events:
+    ``geo.country``, ``geo.city`` or ``device.category``. A session counts once for each value it has."""
+    sid = param("ga_session_id", "int_value").alias("sid")
+    value = F.col(dimension).alias("value")
+    places = events.filter(shard_range(start, end)).select("user_pseudo_id", sid, value).distinct()
+    s = sessions(events, start, end).filter(F.col("date").between(start, end))
+    out = s.join(places, ["user_pseudo_id", "sid"]).groupBy("value").agg(*_session_metrics())
+    return out.select(F.lit(dimension.split(".")[-1]).alias("dimension"), "value", "sessions", "users", "new_users",
+                      (F.lit(1.0) - F.col("engaged_sessions") / F.col("sessions")).alias("bounce_rate"))
+
+
 def page_path(location: Column) -> Column:
     """Path and query of a url: the text after the scheme and host."""
     return F.regexp_replace(location, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "")
@@ -112,7 +135,7 @@ def page_path(location: Column) -> Column:
 def traffic_pages(events: DataFrame, start: dt.date, end: dt.date, limit: int = 5000) -> DataFrame:
     """Page views and visitors per page path and title, with the duration and bounce
     rate of the sessions containing such a view."""
-    e = unique_events(events.filter((F.col("event_name") == "page_view")
+    e = unique_events(events.filter((F.col("event_name") == "page_view") & shard_range(start, end)
                                     & event_day().between(start, end)))
     views = e.select("user_pseudo_id", param("ga_session_id", "int_value").alias("sid"),
                      page_path(param("page_location")).alias("page_path"),
@@ -120,7 +143,7 @@ def traffic_pages(events: DataFrame, start: dt.date, end: dt.date, limit: int =
     views = views.withColumn("page_title", F.when(F.col("t") != "", F.col("t"))).drop("t")
     per_page = views.groupBy("page_path", "page_title").agg(
         F.count(F.lit(1)).alias("pageviews"), F.countDistinct("user_pseudo_id").alias("users"))
-    s = sessions(events).select("user_pseudo_id", "sid", "duration_sec", "engaged")
+    s = sessions(events, start, end).select("user_pseudo_id", "sid", "duration_sec", "engaged")
     in_session = (views.filter(F.col("sid").isNotNull())
                   .select("page_path", "page_title", "user_pseudo_id", "sid").distinct()
                   .join(s, ["user_pseudo_id", "sid"]))

@@ -9,11 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Header size guard: the CSV header is the union of top-level keys, collected to the
-# driver. It grows with the number of distinct field names, not with the data.
-MAX_FIELDS = 10_000
-
-
 def table_as_documents(df: DataFrame, id_col: str = "id", id_field: str = "_id",
                        keep_nulls: bool = False) -> DataFrame:
     """Render rows as JSON documents (``doc`` column), the key renamed to ``id_field``;
@@ -24,11 +19,9 @@ def table_as_documents(df: DataFrame, id_col: str = "id", id_field: str = "_id",
 
 
 def document_fields(docs: DataFrame, doc_col: str = "doc") -> list[str]:
-    keys = (docs.select(F.explode(F.json_object_keys(F.col(doc_col))).alias("k")).distinct()
-            .limit(MAX_FIELDS + 1).collect())
-    if len(keys) > MAX_FIELDS:
-        raise ValueError(f"more than {MAX_FIELDS} distinct fields")
-    return [r.k for r in keys]
+    """Distinct top-level keys. The header of an export needs them all in one place; they
+    grow with the number of field names, not with the data."""
+    return [r.k for r in docs.select(F.explode(F.json_object_keys(F.col(doc_col))).alias("k")).distinct().collect()]
 
 
 def documents_to_rows(docs: DataFrame, doc_col: str = "doc", id_field: str = "_id",
@@ -50,7 +43,7 @@ def export_documents(docs: DataFrame, path: str, fmt: str = "csv", doc_col: str
         return False
     if fmt == "csv":
         rows = documents_to_rows(docs, doc_col, id_field, limit)
-        rows.write.mode("errorifexists").option("header", "true").csv(path)
+        rows.write.mode("errorifexists").option("header", "true").option("escape", '"').csv(path)
     elif fmt == "json":
         out = docs.select(F.to_json(F.from_json(F.col(doc_col), "map<string,string>")).alias("value"))
         out = out.limit(limit) if limit is not None else out

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.sources.warehouse import Warehouse
 
@@ -15,11 +16,9 @@ class TableExists(RuntimeError):
 def _load(wh: Warehouse, table: str, df: DataFrame, replace: bool) -> int:
     if not replace and wh.current_path(table) is not None:
         raise TableExists(f"table {table!r} exists and replace is False")
-    df = df.cache()
-    n = df.count()
-    wh.publish(table, df)
-    df.unpersist()
-    return n
+    counted = Observation()
+    wh.publish(table, df.observe(counted, F.count(F.lit(1)).alias("n")))
+    return counted.get["n"]
 
 
 def load_parquet(wh: Warehouse, path: str, table: str, replace: bool = True) -> int:
@@ -66,7 +65,7 @@ def export_csv(df: DataFrame, path: str) -> bool:
     """UTF-8 CSV with a header. An empty result writes nothing and returns False."""
     if df.isEmpty():
         return False
-    df.write.mode("errorifexists").option("header", "true").option("encoding", "UTF-8").csv(path)
+    df.write.mode("errorifexists").option("header", "true").option("escape", '"').option("encoding", "UTF-8").csv(path)
     return True
 
 

@@ -41,6 +41,12 @@ class Warehouse:
                 out.append(int(name[2:]))
         return sorted(out)
 
+    def _next_version(self, table: str) -> int:
+        """Above every folder there is, so that one left by a failed write is never in the way."""
+        p, fs = self._fs(f"{self.root}/{table}")
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return 1 + max([int(n[2:]) for n in names if n.startswith("v=")], default=0)
+
     def version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version:08d}"
 
@@ -58,8 +64,7 @@ class Warehouse:
 
     def publish(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the next version of ``table`` and return its path."""
-        versions = self._versions(table)
-        path = self.version_path(table, (versions[-1] + 1) if versions else 1)
+        path = self.version_path(table, self._next_version(table))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
