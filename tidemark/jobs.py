@@ -373,7 +373,7 @@ def traffic_by_source(spark, root):
     report, path = web.traffic_by_source(_t(spark, root, "web_events"), *TRAFFIC_RANGE), workspace(spark, "traffic-sources")
     if not loads.replace_range(path, report, *TRAFFIC_RANGE):
         return report
-    return spark.read.schema(report.schema).parquet(path)
+    return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
 def traffic_by_place(spark, root):
