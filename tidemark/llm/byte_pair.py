@@ -33,12 +33,12 @@ class Encoder:
     def __init__(self, content: bytes):
         transducer, split = MergeTransducer(read_ranks(content)), regex.compile(PATTERN).findall
         # Words with different punctuation share parts, so these are remembered too.
-        parts = Remembered(lambda part: np.array(transducer.encode(part.encode()), "<i4").tobytes(), 300_000)
+        parts = Remembered(lambda part: np.array(transducer.encode(part.encode()), "<i4").tobytes(), 100_000)
 
         def encode(text: str) -> bytes:
             return b"".join(map(parts.__getitem__, split(text)))
 
-        self.first, self.later = encode, Remembered(lambda word: encode(" " + word))
+        self.first, self.later = encode, Remembered(lambda word: encode(" " + word), 250_000)
 
     def __call__(self, text: str) -> np.ndarray:
         first, *later = split_words(text)

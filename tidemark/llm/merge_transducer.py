@@ -21,7 +21,7 @@ NEVER = 1 << 60
 class MergeTransducer:
     """Tokens of byte strings by merge ranks, where a token's id is its rank."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 80_000):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {i: b for b, i in ranks.items()}
         self.next: list[dict[int, int]] = [{}]
@@ -36,7 +36,7 @@ class MergeTransducer:
                 node = self.next[node][byte]
             self.token[node] = rank
         self.halves = lru_cache(1 << 17)(self._halves)
-        self.apart = lru_cache(1 << 19)(self._apart)
+        self.apart = lru_cache(1 << 17)(self._apart)
         self._forget()
 
     def _forget(self) -> None:
