@@ -4,13 +4,13 @@ Merging by rank has a local rule: a sequence of tokens is the encoding of its by
 each two neighbours would stay apart when merged on their own. So a text can be read byte by
 byte. Open are the tokens that may be under way: each with the token before it, the place in
 the vocabulary's prefix tree, and the output that not all of them share yet. One set of open
-tokens is a state. States and transitions are made when first met; output leaves as soon as
-all open tokens agree on it, which takes no more bytes than the longest token has.
+tokens is a state. Output leaves as soon as all open tokens agree on it, which takes no more
+bytes than the longest token has. States and transitions are made when first met, up to a fixed
+number; the rare pieces that need more are finished by a search with the same local rule.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 State = tuple[tuple[int, int, tuple[int, ...]], ...]
@@ -21,9 +21,10 @@ NEVER = 1 << 60
 class MergeTransducer:
     """Tokens of byte strings by merge ranks, where a token's id is its rank."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 80_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 4_000):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {i: b for b, i in ranks.items()}
+        self.longest = max(map(len, ranks))
         self.next: list[dict[int, int]] = [{}]
         self.token: list[int] = [NOTHING]
         for word, rank in ranks.items():
@@ -36,10 +37,8 @@ class MergeTransducer:
                 node = self.next[node][byte]
             self.token[node] = rank
         self.halves = lru_cache(1 << 17)(self._halves)
+        self.edge = lru_cache(1 << 17)(self._edge)
         self.apart = lru_cache(1 << 17)(self._apart)
-        self._forget()
-
-    def _forget(self) -> None:
         self.states: dict[State, int] = {}
         self.open: list[State] = []
         self.steps: dict[int, tuple[tuple[int, ...], int]] = {}  # by state * 256 + byte
@@ -75,7 +74,7 @@ class MergeTransducer:
             return False
         if left == NOTHING:
             return True
-        before, after, i, j = self._edge(left, 1), self._edge(right, 0), 0, 0
+        before, after, i, j = self.edge(left, 1), self.edge(right, 0), 0, 0
         while True:
             grow_left = before[i + 1] if i + 1 < len(before) else NEVER
             grow_right = after[j + 1] if j + 1 < len(after) else NEVER
@@ -89,7 +88,10 @@ class MergeTransducer:
             if grow_right <= grow_left:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[tuple[int, ...], int]:
+    def _step(self, state: int, byte: int) -> tuple[tuple[int, ...], int] | None:
+        """Output and next state, kept for the next time; None once there are ``max_states``."""
+        if len(self.open) >= self.max_states:
+            return None
         moved, done = [], None
         for last, node, held in self.open[state]:
             node = self.next[node].get(byte)
@@ -108,18 +110,40 @@ class MergeTransducer:
         step = self.steps[state << 8 | byte] = out, self._number(tuple((last, node, held[shared:]) for last, node, held in moved))
         return step
 
-    def run(self, data: Iterable[int]) -> Iterator[int]:
-        """Tokens of a stream of bytes, each as soon as it is certain."""
-        if len(self.open) > self.max_states:
-            self._forget()
-        state, known = 0, self.steps.get
-        for byte in data:
-            out, state = known(state << 8 | byte) or self._step(state, byte)
-            if out:
-                yield from out
-        yield from self.open[state][-1][2]
-
     def encode(self, word: bytes) -> list[int]:
         """Tokens of one piece of text; a piece that is itself a token is that token."""
-        whole = self.ranks.get(word)
-        return [whole] if whole is not None else list(self.run(word))
+        if word in self.ranks:
+            return [self.ranks[word]]
+        tokens, state, known = [], 0, self.steps.get
+        for byte in word:
+            step = known(state << 8 | byte) or self._step(state, byte)
+            if step is None:
+                return self._search(tokens, word)
+            tokens += step[0]
+            state = step[1]
+        return [*tokens, *self.open[state][-1][2]]
+
+    def _search(self, tokens: list[int], word: bytes) -> list[int]:
+        """The rest of a piece that has no states: the longest token that fits, a shorter one where that leads nowhere.
+
+        At most one token can end a valid start of the piece, so no place is tried twice.
+        """
+        at, dead = sum(len(self.bytes_of[t]) for t in tokens), set()
+        while at < len(word):
+            last, node, found = tokens[-1] if tokens else NOTHING, 0, []
+            for byte in word[at:at + self.longest]:
+                node = self.next[node].get(byte)
+                if node is None:
+                    break
+                if self.token[node] != NOTHING:
+                    found.append(self.token[node])
+            for token in reversed(found):
+                end = at + len(self.bytes_of[token])
+                if end not in dead and self.apart(last, token):
+                    tokens.append(token)
+                    at = end
+                    break
+            else:
+                dead.add(at)
+                at -= len(self.bytes_of[tokens.pop()])
+        return tokens
