@@ -8,6 +8,8 @@ checkpoint folder (``spark.checkpoint.dir``) and return what they stored.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
 from tidemark.defaults import days_before
 from tidemark.plans import (behaviour, billing, engagement, filters, orders, projects, searchstats,
-                             mapping, marketplace, tasks, transcripts, usage, web)
+                             mapping, marketplace, meeting_pages, publishers, tasks, transcripts, usage, web)
 from tidemark import schemas
 from tidemark.operators import loads
 from tidemark.session import ensure_utc, workspace
@@ -24,6 +26,8 @@ from tidemark.sources.tables import read_table
 from tidemark.sources.warehouse import Warehouse
 
 
+LOG = logging.getLogger(__name__)
+
 # The stored traffic reports cover the 30 days before the report date.
 TRAFFIC_RANGE = (days_before(REPORT_AS_OF, 30), days_before(REPORT_AS_OF, 1))
 
@@ -293,6 +297,10 @@ def feature_matrix(spark, root):
     return engagement.feature_matrix(_t(spark, root, "request_log"), REPORT_AS_OF)
 
 
+def conversion_by_feature(spark, root):
+    return engagement.conversion_by_feature(_t(spark, root, "request_log"), _t(spark, root, "accounts"), _t(spark, root, "subscriptions"))
+
+
 def batch_size_profile(spark, root):
     return engagement.batch_size_profile(_t(spark, root, "request_log"), REPORT_AS_OF)
 
@@ -369,13 +377,23 @@ def traffic_daily(spark, root):
     return _stored(spark, "traffic_daily", web.traffic_daily(_t(spark, root, "web_events"), REPORT_AS_OF), ["date"])
 
 
-def traffic_by_source(spark, root):
-    report, path = web.traffic_by_source(_t(spark, root, "web_events"), *TRAFFIC_RANGE), workspace(spark, "traffic-sources")
+def _stored_range(spark, name: str, report):
+    """Store a report under its date range, in place of an earlier one for the same range."""
+    path = workspace(spark, name)
     if not loads.replace_range(path, report, *TRAFFIC_RANGE):
         return report
     return spark.read.schema(report.schema).parquet(path).select(*report.columns)
 
 
+def traffic_by_source(spark, root):
+    return _stored_range(spark, "traffic-sources", web.traffic_by_source(_t(spark, root, "web_events"), *TRAFFIC_RANGE))
+
+
+def traffic_by_location_and_device(spark, root):
+    report = web.traffic_by_location_and_device(_t(spark, root, "web_events"), *TRAFFIC_RANGE)
+    return _stored_range(spark, "traffic-locations", report)
+
+
 def traffic_by_place(spark, root):
     """The stored range's traffic by country, city and device category."""
     events = _t(spark, root, "web_events")
@@ -405,6 +423,19 @@ def _meetings(spark, root):
     return _t(spark, root, "meetings")
 
 
+def load_meeting_pages(spark, root):
+    """Recordings of the landed listings; listings that broke off are left out and logged."""
+    pages = _t(spark, root, "meeting_pages")
+    good = meeting_pages.good_pages(pages)
+    path = workspace(spark, "page-places")
+    meeting_pages.page_places(pages, good).write.mode("overwrite").parquet(path)
+    places = spark.read.parquet(path)
+    broken = meeting_pages.broken_crawls(places).agg(F.count(F.lit(1)).alias("n"), F.max("crawl_id").alias("last")).first()
+    if broken.n:
+        LOG.warning("%d meeting listings broke off, the latest is %s; all are in %s at place -1", broken.n, broken.last, path)
+    return meeting_pages.recordings(good, places)
+
+
 def ingest_new_meetings(spark, root):
     return transcripts.ingest_new_meetings(_meetings(spark, root), None, SYNCED_AT)
 
@@ -593,6 +624,18 @@ FROM (SELECT DISTINCT * FROM search_stats WHERE data_date BETWEEN DATE '{a}' AND
 
 # --- marketplace catalogue -------------------------------------------------------------------
 
+def publisher_catalogue(spark, root):
+    return publishers.publisher_catalogue(_t(spark, root, "domain_history"))
+
+
+def price_changes(spark, root):
+    return publishers.price_changes(_t(spark, root, "domain_history"))
+
+
+def missing_domains(spark, root):
+    return publishers.missing_domains(_t(spark, root, "request_log"), _t(spark, root, "domain_history"))
+
+
 def match_buyable(spark, root):
     """Domains submitted to the price finder that are on sale in the marketplace."""
     candidates = marketplace.searched_domains(_t(spark, root, "request_log"))

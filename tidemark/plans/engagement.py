@@ -70,6 +70,31 @@ def feature_matrix(logs: DataFrame, as_of: dt.date, days: int = 90, features=FEA
         "standard_to_free", "band")
 
 
+def conversion_by_feature(logs: DataFrame, accounts: DataFrame, subscriptions: DataFrame, features=FEATURES) -> DataFrame:
+    """Per feature: accounts that used it before they subscribed (or never did), how many of
+    them subscribed later, and the mean days from first use to subscribing.
+
+    Whether an account used a feature in time follows from its first use, so the log is
+    combined to one row per e-mail and feature before it meets the accounts."""
+    matched = F.array_compact(F.array(*[F.when(F.col("url").like(p), F.lit(f)) for f, p in features]))
+    first_use = (requests(logs, ["email", "url", "timestamp"], F.col("email").isNotNull())
+                 .select("email", "timestamp", F.explode(matched).alias("feature"))
+                 .groupBy("email", "feature").agg(F.min("timestamp").alias("first_use")))
+    start = (subscriptions.filter("start_date <> 0").groupBy(F.col("user_id").alias("id"))
+             .agg(F.min(F.timestamp_seconds("start_date")).alias("subscribed")))
+    people = accounts.select("id", "email").distinct().join(start, "id", "left")
+    used = first_use.join(people, "email").filter("subscribed IS NULL OR first_use < subscribed")
+    days = (F.unix_micros("subscribed") - F.unix_micros("first_use")) / F.lit(86400e6)
+    per = used.groupBy("feature").agg(F.countDistinct("id").alias("users"),
+                                      F.countDistinct(F.when(F.col("subscribed").isNotNull(), F.col("id"))).alias("subscribers"),
+                                      F.avg(days).alias("avg_days_to_subscribe"))
+    listed = logs.sparkSession.createDataFrame([(f,) for f, _ in features], "feature string")
+    users, subscribers = (F.coalesce(c, F.lit(0)).cast("long") for c in ("users", "subscribers"))
+    return listed.join(per, "feature", "left").select(
+        "feature", users.alias("users"), subscribers.alias("subscribers"),
+        F.try_divide(F.lit(100.0) * F.col("subscribers"), F.col("users")).alias("conversion_pct"), "avg_days_to_subscribe")
+
+
 BATCH_BANDS = ([0, 1, 2, 6, 11, 21, 51, 101, 201],
                ["0", "1", "2-5", "6-10", "11-20", "21-50", "51-100", "101-200", "200+"])
 DAILY_BANDS = ([0, 1, 11, 51, 101, 201, 501, 1001],

@@ -70,6 +70,7 @@ def sessions(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     first = F.min(F.struct("event_timestamp", "event_date", "traffic_source"))
     s = e.groupBy("user_pseudo_id", "sid").agg(
         first.alias("first"),
+        F.min(F.struct("event_timestamp", "geo.country", "geo.city", F.col("device.category").alias("device"))).alias("place"),
         F.max("event_timestamp").alias("last_ts"),
         F.count_if(F.col("event_name") == "page_view").alias("pageviews"),
         F.max((F.col("event_name") == "sign_up").cast("int")).alias("signed_up"),
@@ -78,7 +79,7 @@ def sessions(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     engaged = (F.col("pageviews") >= 2) | (F.col("signed_up") == 1) | (F.col("engagement_msec") > 10000)
     return s.select(
         "user_pseudo_id", "sid", F.to_date(F.col("first.event_date"), EVENT_DAY).alias("date"),
-        F.col("first.traffic_source").alias("traffic_source"),
+        F.col("first.traffic_source").alias("traffic_source"), "place",
         ((F.col("last_ts") - F.col("first.event_timestamp")) / F.lit(1e6)).alias("duration_sec"),
         "pageviews", (F.col("first_visit") == 1).alias("is_new"), engaged.alias("engaged"))
 
@@ -127,6 +128,19 @@ def traffic_by_place(events: DataFrame, start: dt.date, end: dt.date, dimension:
                       (F.lit(1.0) - F.col("engaged_sessions") / F.col("sessions")).alias("bounce_rate"))
 
 
+def traffic_by_location_and_device(events: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Sessions, users and page views by country and city, and again by device category, each
+    session under the place and device of its first event; ``breakdown`` tells the two apart."""
+    s = sessions(events, start, end).filter(F.col("date").between(start, end))
+    s = s.select("user_pseudo_id", "pageviews", "place.country", "place.city", "place.device")
+    out = s.groupingSets([[F.col("country"), F.col("city")], [F.col("device")]], "country", "city", "device").agg(
+        F.when(F.grouping("device") == 1, "location").otherwise("device").alias("breakdown"),
+        F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_pseudo_id").alias("users"),
+        F.sum("pageviews").cast("long").alias("pageviews"))
+    return out.select(F.lit(start).alias("date_range_start"), F.lit(end).alias("date_range_end"), "breakdown",
+                      "country", "city", "device", "sessions", "users", "pageviews")
+
+
 def page_path(location: Column) -> Column:
     """Path and query of a url: the text after the scheme and host."""
     return F.regexp_replace(location, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "")
