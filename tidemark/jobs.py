@@ -162,11 +162,11 @@ def task_change_counts(spark, root):
 
 
 def task_comments(spark, root):
-    return tasks.task_comments(_t(spark, root, "fulfil_tasks"))
+    return _stored(spark, "task_comments", tasks.task_comments(_t(spark, root, "fulfil_tasks")), ["comment_id"])
 
 
 def task_attachments(spark, root):
-    return tasks.task_attachments(_t(spark, root, "fulfil_tasks"))
+    return _stored(spark, "task_attachments", tasks.task_attachments(_t(spark, root, "fulfil_tasks")), ["attachment_id"])
 
 
 def fulfilment_funnel(spark, root):
@@ -437,7 +437,14 @@ def load_meeting_pages(spark, root):
 
 
 def ingest_new_meetings(spark, root):
-    return transcripts.ingest_new_meetings(_meetings(spark, root), None, SYNCED_AT)
+    """The stored ledger of recordings; each new one also gets its transcript document."""
+    meetings = _meetings(spark, root)
+    ledger = _stored(spark, "meeting_ledger", transcripts.ingest_new_meetings(meetings, None, SYNCED_AT), ["recording_id"])
+    path = workspace(spark, "transcript-documents")
+    transcripts.render_transcripts(meetings).join(ledger.select("recording_id"), "recording_id", "left_semi").write.parquet(path)
+    listed, new = meetings.select("recording_id").distinct().count(), ledger.count()
+    LOG.info("%d recordings listed, %d new, %d without a transcript yet; documents are in %s", listed, new, listed - new, path)
+    return ledger
 
 
 def filter_meetings(spark, root):
