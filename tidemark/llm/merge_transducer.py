@@ -6,25 +6,27 @@ byte. Open are the tokens that may be under way: each with the token before it,
 the vocabulary's prefix tree, and the output that not all of them share yet. One set of open
 tokens is a state. Output leaves as soon as all open tokens agree on it, which takes no more
 bytes than the longest token has. States and transitions are made when first met, up to a fixed
-number; the rare pieces that need more are finished by a search with the same local rule.
+number; past it, the open tokens are followed as they are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 State = tuple[tuple[int, int, tuple[int, ...]], ...]
 NOTHING = -1
 NEVER = 1 << 60
+MOST_HELD = 16
 
 
 class MergeTransducer:
     """Tokens of byte strings by merge ranks, where a token's id is its rank."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 4_000):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = 10_000):
         self.ranks, self.max_states = ranks, max_states
         self.bytes_of = {i: b for b, i in ranks.items()}
-        self.longest = max(map(len, ranks))
         self.next: list[dict[int, int]] = [{}]
         self.token: list[int] = [NOTHING]
         for word, rank in ranks.items():
@@ -88,12 +90,10 @@ class MergeTransducer:
             if grow_right <= grow_left:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> tuple[tuple[int, ...], int] | None:
-        """Output and next state, kept for the next time; None once there are ``max_states``."""
-        if len(self.open) >= self.max_states:
-            return None
+    def _advance(self, state: Iterable[tuple[int, int, tuple[int, ...]]], byte: int) -> list[tuple[int, int, tuple[int, ...]]]:
+        """Open tokens after one more byte; the last of them has ended here and shows the output so far."""
         moved, done = [], None
-        for last, node, held in self.open[state]:
+        for last, node, held in state:
             node = self.next[node].get(byte)
             if node is None:
                 continue
@@ -103,47 +103,44 @@ class MergeTransducer:
             if self.next[node]:
                 moved.append((last, node, held))
         moved.append(done)
+        return moved
+
+    @staticmethod
+    def _settle(moved: list[tuple[int, int, tuple[int, ...]]]) -> tuple[tuple[int, ...], State]:
+        """The output that all open tokens agree on, and the open tokens without it."""
         out, shared = min((held for _, _, held in moved), key=len), 0
         while shared < len(out) and all(held[shared] == out[shared] for _, _, held in moved):
             shared += 1
-        out = out[:shared]
-        step = self.steps[state << 8 | byte] = out, self._number(tuple((last, node, held[shared:]) for last, node, held in moved))
+        return out[:shared], tuple((last, node, held[shared:]) for last, node, held in moved)
+
+    def _step(self, state: int, byte: int) -> tuple[tuple[int, ...], int] | None:
+        """Output and next state, kept for the next time; None once there are ``max_states``."""
+        if len(self.open) >= self.max_states:
+            return None
+        out, after = self._settle(self._advance(self.open[state], byte))
+        step = self.steps[state << 8 | byte] = out, self._number(after)
         return step
 
-    def encode(self, word: bytes) -> list[int]:
-        """Tokens of one piece of text; a piece that is itself a token is that token."""
-        if word in self.ranks:
-            return [self.ranks[word]]
-        tokens, state, known = [], 0, self.steps.get
-        for byte in word:
+    def run(self, data: Iterable[int]) -> Iterator[int]:
+        """Tokens of a stream of bytes, each after a bounded number of further bytes."""
+        state, known, rest = 0, self.steps.get, iter(data)
+        for byte in rest:
             step = known(state << 8 | byte) or self._step(state, byte)
             if step is None:
-                return self._search(tokens, word)
-            tokens += step[0]
-            state = step[1]
-        return [*tokens, *self.open[state][-1][2]]
-
-    def _search(self, tokens: list[int], word: bytes) -> list[int]:
-        """The rest of a piece that has no states: the longest token that fits, a shorter one where that leads nowhere.
-
-        At most one token can end a valid start of the piece, so no place is tried twice.
-        """
-        at, dead = sum(len(self.bytes_of[t]) for t in tokens), set()
-        while at < len(word):
-            last, node, found = tokens[-1] if tokens else NOTHING, 0, []
-            for byte in word[at:at + self.longest]:
-                node = self.next[node].get(byte)
-                if node is None:
-                    break
-                if self.token[node] != NOTHING:
-                    found.append(self.token[node])
-            for token in reversed(found):
-                end = at + len(self.bytes_of[token])
-                if end not in dead and self.apart(last, token):
-                    tokens.append(token)
-                    at = end
-                    break
-            else:
-                dead.add(at)
-                at -= len(self.bytes_of[tokens.pop()])
-        return tokens
+                rest = chain((byte,), rest)
+                break
+            out, state = step
+            if out:
+                yield from out
+        still_open = self.open[state]
+        for byte in rest:  # the same transducer, without a number for each set of open tokens
+            still_open = self._advance(still_open, byte)
+            if len(still_open[-1][2]) > MOST_HELD:
+                out, still_open = self._settle(still_open)
+                yield from out
+        yield from still_open[-1][2]
+
+    def encode(self, word: bytes) -> list[int]:
+        """Tokens of one piece of text; a piece that is itself a token is that token."""
+        whole = self.ranks.get(word)
+        return [whole] if whole is not None else list(self.run(word))
