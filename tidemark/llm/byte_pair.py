@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -27,13 +28,18 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
+def pack_ids(ids: list[int]) -> bytes:
+    """Ids as 32-bit numbers in a row."""
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 class Encoder:
     """Token ids of whole texts; what a word encodes to is remembered for the next one like it."""
 
     def __init__(self, content: bytes):
         transducer, split = MergeTransducer(read_ranks(content)), regex.compile(PATTERN).findall
         # Words with different punctuation share parts, so these are remembered too.
-        parts = Remembered(lambda part: np.array(transducer.encode(part.encode()), "<i4").tobytes(), 100_000)
+        parts = Remembered(lambda part: pack_ids(transducer.encode(part.encode())), 250_000)
 
         def encode(text: str) -> bytes:
             return b"".join(map(parts.__getitem__, split(text)))

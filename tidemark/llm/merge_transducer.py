@@ -2,55 +2,51 @@
 
 Merging by rank has a local rule: a sequence of tokens is the encoding of its bytes exactly if
 each two neighbours would stay apart when merged on their own. So a text can be read byte by
-byte. Open are the tokens that may be under way: each with the token before it, the place in
-the vocabulary's prefix tree, and the output that not all of them share yet. One set of open
-tokens is a state. Output leaves as soon as all open tokens agree on it, which takes no more
-bytes than the longest token has. States and transitions are made when first met, up to a fixed
-number; past it, the open tokens are followed as they are.
+byte. A state is the set of places in the vocabulary's prefix tree that tokens under way have
+reached; states and transitions are made when first met, and there are no more of them than
+places in the tree. Each state names the tokens that may end there, and the rule picks the one
+that follows the token before it. Output leaves once all tokens under way agree on what came
+before them, so only a short stretch of it is held.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
-State = tuple[tuple[int, int, tuple[int, ...]], ...]
+from tidemark.llm.pieces import Remembered
+
 NOTHING = -1
 NEVER = 1 << 60
-MOST_HELD = 16
+SETTLE_BYTES = 1024
 
 
 class MergeTransducer:
-    """Tokens of byte strings by merge ranks, where a token's id is its rank."""
+    """Tokens of byte strings by merge ranks, where a token's id is its rank and each byte is a token."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = 10_000):
-        self.ranks, self.max_states = ranks, max_states
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
         self.bytes_of = {i: b for b, i in ranks.items()}
         self.next: list[dict[int, int]] = [{}]
         self.token: list[int] = [NOTHING]
+        self.depth: list[int] = [0]
         for word, rank in ranks.items():
             node = 0
-            for byte in word:
+            for depth, byte in enumerate(word, 1):
                 if byte not in self.next[node]:
                     self.next[node][byte] = len(self.next)
                     self.next.append({})
                     self.token.append(NOTHING)
+                    self.depth.append(depth)
                 node = self.next[node][byte]
             self.token[node] = rank
         self.halves = lru_cache(1 << 17)(self._halves)
         self.edge = lru_cache(1 << 17)(self._edge)
-        self.apart = lru_cache(1 << 17)(self._apart)
-        self.states: dict[State, int] = {}
-        self.open: list[State] = []
-        self.steps: dict[int, tuple[tuple[int, ...], int]] = {}  # by state * 256 + byte
-        self._number(((NOTHING, 0, ()),))
-
-    def _number(self, state: State) -> int:
-        if state not in self.states:
-            self.states[state] = len(self.open)
-            self.open.append(state)
-        return self.states[state]
+        self.apart = Remembered(lambda pair: self._apart((pair >> 32) - 1, pair & 0xFFFFFFFF), 500_000)
+        self.states: dict[tuple[int, ...], int] = {(): 0}
+        self.open: list[tuple[int, ...]] = [()]
+        self.ends: list[list[tuple[int, int]]] = [[]]  # tokens and their sizes, longest first
+        self.steps: dict[int, int] = {}  # by state * 256 + byte
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a byte, or if merges never make it."""
@@ -72,8 +68,6 @@ class MergeTransducer:
 
     def _apart(self, left: int, right: int) -> bool:
         """Whether two tokens stay apart when their bytes are merged together."""
-        if len(self.bytes_of[right]) > 1 and self.halves(right) is None:
-            return False
         if left == NOTHING:
             return True
         before, after, i, j = self.edge(left, 1), self.edge(right, 0), 0, 0
@@ -90,57 +84,54 @@ class MergeTransducer:
             if grow_right <= grow_left:
                 j += 1
 
-    def _advance(self, state: Iterable[tuple[int, int, tuple[int, ...]]], byte: int) -> list[tuple[int, int, tuple[int, ...]]]:
-        """Open tokens after one more byte; the last of them has ended here and shows the output so far."""
-        moved, done = [], None
-        for last, node, held in state:
-            node = self.next[node].get(byte)
-            if node is None:
-                continue
-            token = self.token[node]
-            if done is None and token != NOTHING and self.apart(last, token):
-                done = (token, 0, (*held, token))
-            if self.next[node]:
-                moved.append((last, node, held))
-        moved.append(done)
-        return moved
-
-    @staticmethod
-    def _settle(moved: list[tuple[int, int, tuple[int, ...]]]) -> tuple[tuple[int, ...], State]:
-        """The output that all open tokens agree on, and the open tokens without it."""
-        out, shared = min((held for _, _, held in moved), key=len), 0
-        while shared < len(out) and all(held[shared] == out[shared] for _, _, held in moved):
-            shared += 1
-        return out[:shared], tuple((last, node, held[shared:]) for last, node, held in moved)
-
-    def _step(self, state: int, byte: int) -> tuple[tuple[int, ...], int] | None:
-        """Output and next state, kept for the next time; None once there are ``max_states``."""
-        if len(self.open) >= self.max_states:
-            return None
-        out, after = self._settle(self._advance(self.open[state], byte))
-        step = self.steps[state << 8 | byte] = out, self._number(after)
-        return step
-
-    def run(self, data: Iterable[int]) -> Iterator[int]:
-        """Tokens of a stream of bytes, each after a bounded number of further bytes."""
-        state, known, rest = 0, self.steps.get, iter(data)
-        for byte in rest:
-            step = known(state << 8 | byte) or self._step(state, byte)
-            if step is None:
-                rest = chain((byte,), rest)
-                break
-            out, state = step
-            if out:
-                yield from out
-        still_open = self.open[state]
-        for byte in rest:  # the same transducer, without a number for each set of open tokens
-            still_open = self._advance(still_open, byte)
-            if len(still_open[-1][2]) > MOST_HELD:
-                out, still_open = self._settle(still_open)
-                yield from out
-        yield from still_open[-1][2]
+    def _step(self, state: int, byte: int) -> int:
+        """The state after one more byte, where a token may also begin."""
+        places = tuple(self.next[n][byte] for n in (*self.open[state], 0) if byte in self.next[n])
+        if places not in self.states:
+            self.states[places] = len(self.open)
+            self.open.append(places)
+            ends = [(self.token[n], self.depth[n]) for n in places if self.token[n] != NOTHING]
+            self.ends.append([(t, size) for t, size in ends if size == 1 or self.halves(t)])
+        self.steps[state << 8 | byte] = self.states[places]
+        return self.states[places]
+
+    def _before(self, last: list[int], place: int) -> list[int]:
+        """The tokens that lead to a place, where ``last`` has the token that ends at each."""
+        out = []
+        while place:
+            out.append(last[place])
+            place -= len(self.bytes_of[last[place]])
+        return out[::-1]
+
+    def _agreed(self, last: list[int], state: int) -> int:
+        """The latest place that the tokens before all those under way have in common."""
+        end = len(last) - 1
+        places = set(range(end - self.depth[self.open[state][0]], end + 1))
+        while len(places) > 1:
+            place = max(places)
+            places.remove(place)
+            places.add(place - len(self.bytes_of[last[place]]))
+        return places.pop()
+
+    def run(self, data: bytes) -> Iterator[list[int]]:
+        """Tokens of a string of bytes, in parts that leave while it is read."""
+        known, ends, apart = self.steps.get, self.ends, self.apart  # pairs are numbers: left + 1, then 32 bits of right
+        state, last = 0, [NOTHING]
+        for start in range(0, len(data), SETTLE_BYTES):
+            if start:
+                place = self._agreed(last, state)
+                yield self._before(last, place)
+                del last[:place]
+            at = len(last)
+            for at, byte in enumerate(data[start:start + SETTLE_BYTES], at):
+                state = known(state << 8 | byte) or self._step(state, byte)
+                for token, size in ends[state]:
+                    if size == 1 or apart[last[at - size] + 1 << 32 | token]:
+                        break
+                last.append(token)
+        yield self._before(last, len(last) - 1)
 
     def encode(self, word: bytes) -> list[int]:
         """Tokens of one piece of text; a piece that is itself a token is that token."""
         whole = self.ranks.get(word)
-        return [whole] if whole is not None else list(self.run(word))
+        return [whole] if whole is not None else [token for part in self.run(word) for token in part]
