@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -16,11 +15,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import read_documents
 from tidemark.llm.merge_transducer import MergeTransducer
-from tidemark.llm.pieces import Remembered, id_lists, in_small_batches, split_words, tokenizer_file
+from tidemark.llm.pieces import id_lists, in_small_batches, split_words, tokenizer_file
 
 # The split pattern that belongs to the rank files: contractions, words, numbers, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DECODE_STEP = 4096
+REMEMBERED = 400_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -28,27 +28,28 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-def pack_ids(ids: list[int]) -> bytes:
-    """Ids as 32-bit numbers in a row."""
-    return struct.pack(f"<{len(ids)}i", *ids)
-
-
 class Encoder:
     """Token ids of whole texts; what a word encodes to is remembered for the next one like it."""
 
     def __init__(self, content: bytes):
-        transducer, split = MergeTransducer(read_ranks(content)), regex.compile(PATTERN).findall
-        # Words with different punctuation share parts, so these are remembered too.
-        parts = Remembered(lambda part: pack_ids(transducer.encode(part.encode())), 250_000)
-
-        def encode(text: str) -> bytes:
-            return b"".join(map(parts.__getitem__, split(text)))
-
-        self.first, self.later = encode, Remembered(lambda word: encode(" " + word), 250_000)
-
-    def __call__(self, text: str) -> np.ndarray:
-        first, *later = split_words(text)
-        return np.frombuffer(self.first(first) + b"".join(map(self.later.__getitem__, later)), "<i4")
+        self.transducer, self.split = MergeTransducer(read_ranks(content)), regex.compile(PATTERN).findall
+        self.first: dict[str, bytes] = {}
+        self.later: dict[str, bytes] = {}
+
+    def _learn(self, known: dict[str, bytes], words: set[str], before: str) -> None:
+        """Add the tokens of words with the text before them to those known."""
+        new = {w: self.split(before + w) for w in words - known.keys()}
+        parts = list({p for own in new.values() for p in own})
+        ids = dict(zip(parts, self.transducer.encode_all([p.encode() for p in parts]), strict=True))
+        known.update((w, b"".join([ids[p] for p in own])) for w, own in new.items())
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.first) + len(self.later) > REMEMBERED:
+            self.first, self.later = {}, {}
+        words = [split_words(t) for t in texts]
+        self._learn(self.first, {w[0] for w in words}, "")
+        self._learn(self.later, {x for w in words for x in w[1:]}, " ")
+        return [np.frombuffer(self.first[w[0]] + b"".join(map(self.later.__getitem__, w[1:])), "<i4") for w in words]
 
 
 @lru_cache(2)
@@ -77,7 +78,7 @@ def encode_texts(docs: DataFrame, rank_file: str) -> DataFrame:
     def run(batches):
         encode = encoder(content)
         for batch in in_small_batches(batches):
-            ids = [encode(t or "") for t in batch["text"].to_pylist()]
+            ids = encode([t or "" for t in batch["text"].to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], id_lists(ids)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")

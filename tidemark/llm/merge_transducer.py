@@ -7,6 +7,8 @@ reached; states and transitions are made when first met, and there are no more o
 places in the tree. Each state names the tokens that may end there, and the rule picks the one
 that follows the token before it. Output leaves once all tokens under way agree on what came
 before them, so only a short stretch of it is held.
+
+Short pieces of text are read side by side, one byte of each at a time.
 """
 
 from __future__ import annotations
@@ -14,11 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
-from tidemark.llm.pieces import Remembered
+import numpy as np
 
 NOTHING = -1
 NEVER = 1 << 60
 SETTLE_BYTES = 1024
+SHORT = 64
+TOGETHER = 20_000
+PAIR_BITS = 21
 
 
 class MergeTransducer:
@@ -29,24 +34,27 @@ class MergeTransducer:
         self.bytes_of = {i: b for b, i in ranks.items()}
         self.next: list[dict[int, int]] = [{}]
         self.token: list[int] = [NOTHING]
-        self.depth: list[int] = [0]
         for word, rank in ranks.items():
             node = 0
-            for depth, byte in enumerate(word, 1):
+            for byte in word:
                 if byte not in self.next[node]:
                     self.next[node][byte] = len(self.next)
                     self.next.append({})
                     self.token.append(NOTHING)
-                    self.depth.append(depth)
                 node = self.next[node][byte]
             self.token[node] = rank
+        self.size = np.zeros(max(self.bytes_of) + 1, np.int32)
+        self.size[list(self.bytes_of)] = [len(b) for b in self.bytes_of.values()]
+        self.longest = int(self.size.max())
         self.halves = lru_cache(1 << 17)(self._halves)
         self.edge = lru_cache(1 << 17)(self._edge)
-        self.apart = Remembered(lambda pair: self._apart((pair >> 32) - 1, pair & 0xFFFFFFFF), 500_000)
-        self.states: dict[tuple[int, ...], int] = {(): 0}
-        self.open: list[tuple[int, ...]] = [()]
-        self.ends: list[list[tuple[int, int]]] = [[]]  # tokens and their sizes, longest first
-        self.steps: dict[int, int] = {}  # by state * 256 + byte
+        self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)  # pairs of tokens seen last, by a hash
+        self.pair_apart = np.zeros(1 << PAIR_BITS, bool)
+        self.states: dict[tuple[int, ...], int] = {}
+        self.open: list[tuple[int, ...]] = []
+        self.after = np.zeros((1024, 256), np.int32)  # the next state by state and byte, 0 if not met yet
+        self.ending = np.zeros((1024, 2), np.int32)  # the longest token that may end, and the state that has the shorter ones
+        self._state(())
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes this one; None for a byte, or if merges never make it."""
@@ -84,17 +92,65 @@ class MergeTransducer:
             if grow_right <= grow_left:
                 j += 1
 
-    def _step(self, state: int, byte: int) -> int:
-        """The state after one more byte, where a token may also begin."""
-        places = tuple(self.next[n][byte] for n in (*self.open[state], 0) if byte in self.next[n])
+    def _state(self, places: tuple[int, ...]) -> int:
+        """The number of a set of places, the furthest first."""
         if places not in self.states:
-            self.states[places] = len(self.open)
+            state = self.states[places] = len(self.open)
             self.open.append(places)
-            ends = [(self.token[n], self.depth[n]) for n in places if self.token[n] != NOTHING]
-            self.ends.append([(t, size) for t, size in ends if size == 1 or self.halves(t)])
-        self.steps[state << 8 | byte] = self.states[places]
+            if state == len(self.after):
+                self.after = np.concatenate([self.after, np.zeros_like(self.after)])
+                self.ending = np.concatenate([self.ending, np.zeros_like(self.ending)])
+            for k, token in enumerate(self.token[n] for n in places):
+                if token != NOTHING and (self.size[token] == 1 or self.halves(token)):
+                    shorter = self._state(places[k + 1:])
+                    self.ending[state] = token, shorter
+                    break
         return self.states[places]
 
+    def _step(self, state: int, byte: int) -> int:
+        """The state after one more byte, where a token may also begin."""
+        if not self.after[state, byte]:
+            self.after[state, byte] = self._state(tuple(self.next[n][byte] for n in (*self.open[state], 0) if byte in self.next[n]))
+        return int(self.after[state, byte])
+
+    def _all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``_apart`` for many pairs."""
+        pair = (left.astype(np.int64) + 1) << 32 | right
+        slot = (pair.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        out, new = self.pair_apart[slot], np.flatnonzero(self.pairs[slot] != pair)
+        if new.size:
+            different, which = np.unique(pair[new], return_inverse=True)
+            out[new] = np.array([self._apart((p >> 32) - 1, p & 0xFFFFFFFF) for p in different.tolist()])[which]
+            self.pairs[slot[new]], self.pair_apart[slot[new]] = pair[new], out[new]
+        return out
+
+    def _side_by_side(self, words: list[bytes]) -> list[bytes]:
+        """Tokens of short words, which are ordered from the longest to the shortest."""
+        sizes = np.array([len(w) for w in words])
+        data = np.array(words, f"S{sizes[0]}").view(np.uint8).reshape(len(words), -1)
+        last = np.full((sizes[0] + 1, len(words)), NOTHING, np.int32)  # the token that ends at each place
+        state = np.zeros(len(words), np.int32)
+        for at in range(sizes[0]):
+            state = state[:np.searchsorted(-sizes, -at)]
+            byte = data[:state.size, at]
+            after = self.after[state, byte]
+            for s, b in {*zip(state[after == 0].tolist(), byte[after == 0].tolist(), strict=True)}:
+                self._step(s, b)
+            state = self.after[state, byte]
+            rows, ends = np.arange(state.size), state
+            while rows.size:
+                token, shorter = self.ending[ends].T
+                fits = self._all_apart(last[at + 1 - self.size[token], rows], token)
+                last[at + 1, rows[fits]] = token[fits]
+                rows, ends = rows[~fits], shorter[~fits]
+        used, rows, place = np.zeros(last.shape, bool), np.arange(len(words)), sizes
+        while rows.size:
+            used[place, rows] = True
+            place = place - self.size[last[place, rows]]
+            rows, place = rows[place > 0], place[place > 0]
+        ids, ends = last.T[used.T].astype("<i4").tobytes(), (4 * np.cumsum(used.sum(0))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
     def _before(self, last: list[int], place: int) -> list[int]:
         """The tokens that lead to a place, where ``last`` has the token that ends at each."""
         out = []
@@ -103,10 +159,9 @@ class MergeTransducer:
             place -= len(self.bytes_of[last[place]])
         return out[::-1]
 
-    def _agreed(self, last: list[int], state: int) -> int:
-        """The latest place that the tokens before all those under way have in common."""
-        end = len(last) - 1
-        places = set(range(end - self.depth[self.open[state][0]], end + 1))
+    def _agreed(self, last: list[int], under_way: int) -> int:
+        """The latest place that lies before all tokens under way, however they end."""
+        places = set(range(len(last) - 1 - under_way, len(last)))
         while len(places) > 1:
             place = max(places)
             places.remove(place)
@@ -114,24 +169,35 @@ class MergeTransducer:
         return places.pop()
 
     def run(self, data: bytes) -> Iterator[list[int]]:
-        """Tokens of a string of bytes, in parts that leave while it is read."""
-        known, ends, apart = self.steps.get, self.ends, self.apart  # pairs are numbers: left + 1, then 32 bits of right
-        state, last = 0, [NOTHING]
+        """Tokens of a string of bytes of any length, in parts that leave while it is read."""
+        apart, state, last = lru_cache(1 << 12)(self._apart), 0, [NOTHING]
         for start in range(0, len(data), SETTLE_BYTES):
             if start:
-                place = self._agreed(last, state)
+                place = self._agreed(last, min(self.longest, len(last) - 1))
                 yield self._before(last, place)
                 del last[:place]
-            at = len(last)
-            for at, byte in enumerate(data[start:start + SETTLE_BYTES], at):
-                state = known(state << 8 | byte) or self._step(state, byte)
-                for token, size in ends[state]:
-                    if size == 1 or apart[last[at - size] + 1 << 32 | token]:
-                        break
+            for byte in data[start:start + SETTLE_BYTES]:
+                state = self._step(state, byte)
+                token, shorter = self.ending[state].tolist()
+                while not apart(last[len(last) - len(self.bytes_of[token])], token):
+                    token, shorter = self.ending[shorter].tolist()
                 last.append(token)
         yield self._before(last, len(last) - 1)
 
-    def encode(self, word: bytes) -> list[int]:
-        """Tokens of one piece of text; a piece that is itself a token is that token."""
-        whole = self.ranks.get(word)
-        return [whole] if whole is not None else [token for part in self.run(word) for token in part]
+    def encode_all(self, words: list[bytes]) -> list[bytes]:
+        """Tokens of pieces of text, as 32-bit numbers in a row; a piece that is itself a token is that token."""
+        out: list[bytes] = [b""] * len(words)
+        short = []
+        for i, word in enumerate(words):
+            if (whole := self.ranks.get(word)) is not None:
+                out[i] = whole.to_bytes(4, "little")
+            elif len(word) > SHORT:
+                out[i] = b"".join(np.array(part, "<i4").tobytes() for part in self.run(word))
+            elif word:
+                short.append(i)
+        short.sort(key=lambda i: -len(words[i]))
+        for at in range(0, len(short), TOGETHER):
+            part = short[at:at + TOGETHER]
+            for i, ids in zip(part, self._side_by_side([words[i] for i in part]), strict=True):
+                out[i] = ids
+        return out
