@@ -21,6 +21,7 @@ from tidemark.llm.blocks import read_documents
 
 STRETCH = 8
 MIN_CHARS = 50
+SHARES = 64
 LAST = (1 << 63) - 1
 
 
@@ -108,9 +109,12 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
     lines = marked(docs.select("doc_id", "text")).select(
         F.col("_doc").alias("doc"), F.transform("_split", lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform("_split", lambda x: F.char_length(x)).alias("sizes"))
-    each = lines.select("doc", F.posexplode("hashes").alias("place", "line"))
-    found = each.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("times"))
-    pairs = (each.join(found.where("first < last"), "line").where("first < doc").groupBy("doc", F.floor(F.col("place") / STRETCH))
+    # A line may stand in most documents, so each line is dealt out to up to SHARES tasks by its documents.
+    each = lines.select("doc", F.posexplode("hashes").alias("place", "line")).withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)).cast("int"))
+    found = (each.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("times"), F.bit_or(F.expr("shiftleft(1L, share)")).alias("shares"))
+             .where("first < last").select("line", "first", "times", F.explode(F.filter(
+                 F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda k: F.getbit("shares", k) == 1)).alias("share")))
+    pairs = (each.join(found, ["line", "share"]).where("first < doc").groupBy("doc", F.floor(F.col("place") / STRETCH))
              .agg(F.min_by("first", F.struct("times", "line")).alias("first")).select("doc", "first").distinct())
     blocks = (pairs.join(lines.select("doc", F.col("hashes").alias("b"), "sizes"), "doc")
               .join(lines.select(F.col("doc").alias("first"), F.col("hashes").alias("a")), "first").select("doc", "first", "a", "b", "sizes")
