@@ -34,5 +34,16 @@ def test_later_documents_lose_blocks_of_earlier_ones(spark):
     assert got.count() == len(rows)
 
 
+def test_every_shared_passage_goes_whichever_document_has_it(spark):
+    short = [f"short line {n}" for n in range(12)]
+    rows = [(1, line(1) + "\nrare"), (2, line(2) + "\n" + short[1]), (3, line(3)), (4, "\n".join(short)), (5, "\n".join([line(3), "tail", "end"])),
+            (10, "\n".join([line(1), "mine", line(2), "rare", line(3), "own"])), (11, "\n".join(["top", *short[:6], "low"])),
+            (12, "\n".join(["top", line(3), "tail", "end", "low"])), (13, line(2)), (14, line(2))]
+    docs = spark.createDataFrame([(d, t, "", "") for d, t in rows], SCHEMA).repartition(3)
+    out = {r.doc_id: (r.text, list(r._lines.overlaps)) for r in remove_shared_lines(docs).collect()}
+    assert [out[n] for n in (10, 11, 12, 13, 14)] == [
+        ("mine\nrare\nown", [1, 2, 3]), ("top\nlow", [4]), ("top\nlow", [3, 5]), ("", [2]), ("", [2])]
+
+
 def test_empty_table(spark):
     assert remove_shared_lines(spark.createDataFrame([], SCHEMA)).collect() == []

@@ -1,10 +1,10 @@
 """Removal of line blocks that a later document shares with an earlier one.
 
-Documents that overlap are found through their rare lines: in each stretch of ``STRETCH`` lines,
-the least frequent one that also stands in an earlier document leads to the first document that
-has it. A line leads to one document only, so groups of copies give no pairs among themselves,
-and as the rarest line is taken relative to its neighbours, no group is too large to be seen.
-Each pair is aligned by patience diff, and aligned blocks go from the later document.
+Documents that overlap are found through runs of lines that are just long enough to be removed:
+from each line on, and up to each line. Every line of a shared block is in such a run, and each
+run leads to the first document that has it. It leads to one document only, so groups of copies
+give no pairs among themselves. Each pair is aligned by patience diff, and aligned blocks go from
+the later document.
 """
 
 from __future__ import annotations
@@ -13,16 +13,17 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import read_documents
 
-STRETCH = 8
 MIN_CHARS = 50
 SHARES = 64
 LAST = (1 << 63) - 1
+BASE = 0x9E3779B97F4A7C15
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -81,6 +82,31 @@ def shared_blocks(a: Sequence[int], b: Sequence[int], sizes: Sequence[int], leas
     return [(x, y) for x, y, _ in blocks if sum(sizes[x:y]) >= least]
 
 
+def shortest_runs(hashes: np.ndarray, sizes: np.ndarray, counts: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the shortest runs of ``least`` characters from and up to each line, and the text each is in.
+
+    ``hashes`` and ``sizes`` hold the lines of all texts, ``counts`` how many each text has.
+    """
+    text, edge = np.repeat(np.arange(counts.size), counts), np.r_[0, np.cumsum(counts)]
+    total, at = np.r_[0, np.cumsum(sizes, dtype=np.int64)], np.arange(hashes.size)
+    end = np.searchsorted(total, total[:-1] + least)
+    start = np.searchsorted(total, total[1:] - least, "right") - 1
+    onward, back = end <= edge[text + 1], start >= edge[text]
+    back &= end[start] != at + 1  # else it is also the run from its first line on
+    start, end = np.r_[at[onward], start[back]], np.r_[end[onward], at[back] + 1]
+    # Sums of hashes times powers of an odd number, which has an inverse, don't depend on the place.
+    power, inverse = (np.cumprod(np.r_[np.uint64(1), np.full(hashes.size, b, np.uint64)]) for b in (BASE, pow(BASE, -1, 1 << 64)))
+    summed = np.r_[np.uint64(0), np.cumsum(hashes.view(np.uint64) * power[:-1])]
+    return ((summed[end] - summed[start]) * inverse[start]).view(np.int64), np.r_[text[onward], text[back]]
+
+
+def _runs(batches):
+    for batch in batches:
+        hashes, sizes = (batch[c].flatten().to_numpy() for c in ("hashes", "sizes"))
+        run, text = shortest_runs(hashes, sizes, batch["hashes"].value_lengths().to_numpy(), MIN_CHARS)
+        yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(text)), pa.array(run)], ["doc", "run"])
+
+
 def _blocks(batches):
     for batch in batches:
         at, doc, start, end = [], batch["doc"], [], []
@@ -109,15 +135,15 @@ def remove_shared_lines(docs: DataFrame) -> DataFrame:
     lines = marked(docs.select("doc_id", "text")).select(
         F.col("_doc").alias("doc"), F.transform("_split", lambda x: F.xxhash64(x)).alias("hashes"),
         F.transform("_split", lambda x: F.char_length(x)).alias("sizes"))
-    # A line may stand in most documents, so each line is dealt out to up to SHARES tasks by its documents.
-    each = lines.select("doc", F.posexplode("hashes").alias("place", "line")).withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)).cast("int"))
-    found = (each.groupBy("line").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.count("*").alias("times"), F.bit_or(F.expr("shiftleft(1L, share)")).alias("shares"))
-             .where("first < last").select("line", "first", "times", F.explode(F.filter(
+    # A run may stand in most documents, so it and the first one are dealt out to up to SHARES tasks by the later ones.
+    each = lines.mapInArrow(_runs, "doc struct<id: long, tag: long>, run long").withColumn("share", F.pmod(F.xxhash64("doc"), F.lit(SHARES)).cast("int"))
+    found = (each.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last"), F.bit_or(F.expr("shiftleft(1L, share)")).alias("shares"))
+             .where("first < last").select("run", "first", F.explode(F.filter(
                  F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda k: F.getbit("shares", k) == 1)).alias("share")))
-    pairs = (each.join(found, ["line", "share"]).where("first < doc").groupBy("doc", F.floor(F.col("place") / STRETCH))
-             .agg(F.min_by("first", F.struct("times", "line")).alias("first")).select("doc", "first").distinct())
+    pairs = each.join(found, ["run", "share"]).where("first < doc").select("doc", "first", "share").distinct()
+    firsts = pairs.select("first", "share").distinct().join(lines.select(F.col("doc").alias("first"), F.col("hashes").alias("a")), "first")
     blocks = (pairs.join(lines.select("doc", F.col("hashes").alias("b"), "sizes"), "doc")
-              .join(lines.select(F.col("doc").alias("first"), F.col("hashes").alias("a")), "first").select("doc", "first", "a", "b", "sizes")
+              .join(firsts, ["first", "share"]).select("doc", "first", "a", "b", "sizes")
               .mapInArrow(_blocks, "doc struct<id: long, tag: long>, first struct<id: long, tag: long>, start int, end int"))
     cuts = blocks.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("_cuts"), F.collect_set("first.id").alias("_with"))
     joined = marked(docs).join(cuts.withColumnRenamed("doc", "_doc"), "_doc", "left")
