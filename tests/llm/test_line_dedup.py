@@ -1,6 +1,9 @@
 import random
 
-from tidemark.llm.line_dedup import aligned, remove_shared_lines
+import pytest
+
+from tidemark.llm import line_dedup
+from tidemark.llm.line_dedup import aligned, longest_common, remove_shared_lines, shared_blocks
 
 SCHEMA = "doc_id long, text string, line string, first string"
 
@@ -21,6 +24,22 @@ def test_alignment_is_common_and_rises_in_both():
     assert aligned([7, 1, 7], [7, 7]) == [(0, 0), (2, 1)]
 
 
+@pytest.mark.parametrize("matches", [1 << 16, 5])
+def test_lines_that_occur_twice_are_aligned_too(monkeypatch, matches):
+    monkeypatch.setattr(line_dedup, "MATCHES", matches)
+    assert shared_blocks([1, 2, 3, 4], [5, 2, 3, 6, 2, 3, 7], [60] * 7, 50) in ([(1, 3)], [(4, 6)])
+    rng = random.Random(2)
+    for _ in range(300):
+        a, b = ([rng.randrange(4) for _ in range(rng.randrange(30))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        got = longest_common(a, b)
+        assert len(got) == best[-1][-1] and all(a[i] == b[j] for i, j in got)
+        assert all(x[0] < y[0] and x[1] < y[1] for x, y in zip(got, got[1:], strict=False))
+
+
 def test_later_documents_lose_blocks_of_earlier_ones(spark):
     text = "\n".join(map(line, range(20)))
     rows = [(1, text), (2, "\n".join(["new start", *map(line, range(5, 9)), "yes", "new end"])), (3, text), (3, text), (4, "yes\nother"),

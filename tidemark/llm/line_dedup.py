@@ -22,6 +22,7 @@ from tidemark.llm.blocks import read_documents
 
 MIN_CHARS = 50
 SHARES = 64
+MATCHES = 1 << 16
 LAST = (1 << 63) - 1
 BASE = 0x9E3779B97F4A7C15
 
@@ -42,11 +43,43 @@ def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out[::-1]
 
 
+def _common_lengths(a: Sequence[int], b: Sequence[int]) -> np.ndarray:
+    """Length of the longest common subsequence of ``a`` and each start of ``b``, 64 places at a time."""
+    places: dict[int, int] = {}
+    for j, x in enumerate(b):
+        places[x] = places.get(x, 0) | 1 << j
+    every = free = (1 << len(b)) - 1
+    for x in a:
+        if hit := free & places.get(x, 0):
+            free = (free + hit | free - hit) & every
+    bits = np.frombuffer((every ^ free).to_bytes(len(b) // 8 + 1, "little"), np.uint8)
+    return np.r_[0, np.cumsum(np.unpackbits(bits, count=len(b), bitorder="little"), dtype=np.int64)]
+
+
+def longest_common(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
+    """Places of a longest common subsequence; texts with many equal lines are halved until few pairs are left."""
+    out, todo = [], [(0, len(a), 0, len(b))]
+    while todo:
+        low, high, start, end = todo.pop()
+        where: dict[int, list[int]] = {}
+        for i in range(high - 1, low - 1, -1):
+            where.setdefault(a[i], []).append(i)
+        if high - low < 2 or sum(len(where.get(x, ())) for x in b[start:end]) <= MATCHES:
+            out += _rising([(i, j) for j in range(start, end) for i in where.get(b[j], ())])
+            continue
+        half = (low + high) // 2
+        ahead, behind = _common_lengths(a[low:half], b[start:end]), _common_lengths(a[half:high][::-1], b[start:end][::-1])
+        cut = start + int(np.argmax(ahead + behind[::-1]))
+        todo += [(low, half, start, cut), (half, high, cut, end)]
+    return sorted(out)
+
+
 def aligned(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Patience diff: places of equal lines in two texts, rising in both.
 
     Lines that are unique in both texts are matched first; what lies between two of them is
-    aligned in the same way, and equal lines at its edges are matched as they stand.
+    aligned in the same way, and equal lines at its edges are matched as they stand. Where no
+    line is unique in both, the longest common subsequence is matched.
     """
     out, todo = [], [(0, len(a), 0, len(b))]
     while todo:
@@ -68,6 +101,8 @@ def aligned(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
             low, start = i + 1, j + 1
         if chain:
             todo.append((low, high, start, end))
+        else:
+            out += [(low + i, start + j) for i, j in longest_common(a[low:high], b[start:end])]
     return sorted(out)
 
 
