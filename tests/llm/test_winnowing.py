@@ -38,6 +38,11 @@ def test_edited_texts_across_slices(spark, monkeypatch):
     assert len(got) == len(rows) and got[7].fingerprint == "" == got[8].fingerprint
 
 
+def test_short_texts_that_share_a_few_words_share_a_hash(spark):
+    rows = [(n, f"{a} five words that stay here {b}", "") for n, (a, b) in enumerate(zip("abcdefghijkl", "mnopqrstuvwx", strict=True))]
+    assert all(r.near_next > 0 for r in edited_fingerprints(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
 def test_equal_texts_have_equal_fingerprints_and_one_row_follows_itself(spark):
     rows = edited_fingerprints(spark.createDataFrame([(1, "a b c d e f g h", ""), (1, "a b c d e f g h", "")], SCHEMA)).collect()
     assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import read_documents, text_bytes
 
-GRAM = 4
-WINDOW = 16
+GRAM = 2
+WINDOW = 4
 SLICE_BYTES = 32 << 20
 PLACE_BITS = 24
 PLACES = (1 << PLACE_BITS) - 1
