@@ -43,6 +43,16 @@ def test_short_texts_that_share_a_few_words_share_a_hash(spark):
     assert all(r.near_next > 0 for r in edited_fingerprints(spark.createDataFrame(rows, SCHEMA)).collect())
 
 
+def test_passages_without_spaces_share_a_hash_at_any_distance(spark):
+    rng = random.Random(10)
+    for first, size in ((0x4E00, 5000), (0x0E01, 40), (0x61, 26)):
+        def text(n, first=first, size=size):
+            return "".join(chr(first + rng.randrange(size)) for _ in range(n))
+        passage = text(14)
+        rows = [(n, text(20 + n) + passage + text(20), "") for n in range(9)]
+        assert all(r.near_next > 0 for r in edited_fingerprints(spark.createDataFrame(rows, SCHEMA)).collect())
+
+
 def test_equal_texts_have_equal_fingerprints_and_one_row_follows_itself(spark):
     rows = edited_fingerprints(spark.createDataFrame([(1, "a b c d e f g h", ""), (1, "a b c d e f g h", "")], SCHEMA)).collect()
     assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1

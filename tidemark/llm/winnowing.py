@@ -17,6 +17,10 @@ from tidemark.llm.blocks import read_documents, text_bytes
 GRAM = 2
 WINDOW = 4
 SLICE_BYTES = 32 << 20
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese are written without spaces between words.
+LETTER = r"[^\s\x{e00}-\x{109f}\x{1780}-\x{17ff}\x{3040}-\x{30ff}\x{3400}-\x{9fff}\x{f900}-\x{faff}\x{20000}-\x{3ffff}]"
+WORD = f"(?<!{LETTER}){LETTER}{{1,24}}+(?!{LETTER})"
+TOKEN = rf"(?=({WORD}|\S{{1,4}}))(?:{WORD}|\S)"
 PLACE_BITS = 24
 PLACES = (1 << PLACE_BITS) - 1
 
@@ -25,12 +29,13 @@ def winnow(docs: DataFrame, text: str, out: str, gram: int = GRAM, window: int =
     """Add ``out``: the selected hashes of column ``text``, each with its place, as one number.
 
     The upper 40 bits are the hash, the lower 24 count back from the largest place, so the
-    smaller of two numbers has the smaller hash or, if equal, the later place. Tokens are runs
-    of up to eight characters without white space. Texts with fewer tokens than ``gram`` are
+    smaller of two numbers has the smaller hash or, if equal, the later place. Tokens are words
+    of up to 24 characters; in longer ones, and in scripts without spaces, a token of up to four
+    characters starts at every character, so a copied passage has the same tokens anywhere. Texts with fewer tokens than ``gram`` are
     one run, those with fewer runs than ``window`` one window; null texts and texts without
     tokens have none. ``window`` is a power of two.
     """
-    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\s]{1,8}"), F.lit(0))
+    tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKEN), F.lit(1))
     docs = docs.withColumn("_tokens", tokens)
     runs = F.size("_tokens") - gram + 1
 
