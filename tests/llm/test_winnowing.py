@@ -53,6 +53,14 @@ def test_passages_without_spaces_share_a_hash_at_any_distance(spark):
         assert all(r.near_next > 0 for r in edited_fingerprints(spark.createDataFrame(rows, SCHEMA)).collect())
 
 
+def test_slices_are_even_where_numbers_and_lengths_are_not(spark, monkeypatch):
+    monkeypatch.setattr(winnowing, "SLICE_BYTES", 3000)
+    rows = [(n, "word " * (20 if n < 50 else 2), "") for n in range(1000)] + [(1 << 60, "word", "")]
+    docs = spark.createDataFrame(rows, SCHEMA).select("doc_id", "text")
+    sizes = winnowing.in_slices(docs, sum(len(t) for _, t, _ in rows)).groupBy("_slice").agg(F.sum(F.length("text"))).collect()
+    assert len(sizes) > 3 and max(r[1] for r in sizes) < 4000
+
+
 def test_equal_texts_have_equal_fingerprints_and_one_row_follows_itself(spark):
     rows = edited_fingerprints(spark.createDataFrame([(1, "a b c d e f g h", ""), (1, "a b c d e f g h", "")], SCHEMA)).collect()
     assert rows[0].fingerprint == rows[1].fingerprint and rows[0].near_next == 1

@@ -70,15 +70,23 @@ def likeness(a: str, b: str) -> Column:
 
 
 def in_slices(docs: DataFrame, total_bytes: int) -> DataFrame:
-    """Deal rows out by ranges of ``doc_id``, such that each row's follower is in the same slice.
+    """Deal rows out by ranges of ``doc_id`` with about equal text, such that each row's follower is in the same slice.
 
     Rows follow each other by descending ``doc_id``, null ones last, and the last by the first.
     The first rows of a slice also go to the one before it, as guests; these rows are looked up
     in a table of one row of numbers for each ``SLICE_BYTES`` of text.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(1, math.ceil(((high or 0) - (low or 0) + 1) / max(1, math.ceil(total_bytes / SLICE_BYTES))))
-    own = F.coalesce(F.floor((F.col("doc_id") - F.lit(low or 0)) / width), F.lit(-1))
+    own, slices = F.lit(0), 2 * math.ceil(total_bytes / SLICE_BYTES)
+    if slices > 2:
+        # A row counts once and once more for each mean length, so neither many rows nor long ones fill a slice.
+        weight = 1 + F.floor(F.coalesce(F.octet_length("text"), F.lit(0)) / F.lit(total_bytes / docs.count()))
+        spread = docs.where("doc_id IS NOT NULL").select(F.explode(F.array_repeat("doc_id", weight.cast("int"))).alias("doc_id"))
+        found = spread.agg(F.percentile_approx("doc_id", [k / slices for k in range(1, slices)], 20 * slices)).first()[0]
+        borders = sorted(set(found or []))
+        steps = F.lit([1 << k for k in reversed(range(len(borders).bit_length()))] or [0])
+        own = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(  # binary search
+            F.get(F.lit(borders or [0]), at + step - 1) <= F.col("doc_id"), step).otherwise(0))
+    own = F.when(F.col("doc_id").isNull(), -1).otherwise(own)
     ranges = docs.groupBy(own.alias("_slice")).agg(F.max("doc_id").alias("_head"))
     down = Window.orderBy(F.desc("_slice"))  # one row per slice
     last = F.first("_slice").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
