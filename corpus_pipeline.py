@@ -39,10 +39,15 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest number of each near-duplicate group; rows without a number stay."""
-    leaders = simhash_dedup.near_duplicates(docs).select(F.col("component_id").alias("_leader")).distinct()
-    numbered = docs.join(leaders, F.col("doc_id") == F.col("_leader"), "left_semi").dropDuplicates(["doc_id"])
-    return numbered.unionByName(docs.where("doc_id IS NULL"))
+    """The document with the smallest number of each near-duplicate group, one without a number only if none has one.
+
+    Rows are told apart by number and text, so different texts with one number are both kept.
+    """
+    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = simhash_dedup.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).selectExpr("doc_id AS _row", "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    leaders = groups.join(named.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return named.join(leaders, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

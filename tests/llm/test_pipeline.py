@@ -1,4 +1,5 @@
 import os
+import random
 
 import corpus_pipeline
 
@@ -19,3 +20,12 @@ def test_run_packs_every_document_that_is_left(spark, sf_dir):
     assert pieces.columns == ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     total, sequences = pieces.selectExpr("sum(length)", "max(sequence_id) + 1").first()
     assert sequences == -(-total // 2048)
+
+
+def test_near_copies_are_told_apart_by_number_and_text(spark):
+    rng = random.Random(3)
+    one, two, three = (" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(80)) for _ in range(3))
+    rows = [(1, one), (1, two), (1, two), (2, one), (None, one), (None, three), (None, three), (None, three.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.text.lower()) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect())
+    assert got == sorted([(1, one), (1, two), (0, three)])
