@@ -30,8 +30,10 @@ from tidemark.llm.pieces import id_lists, tokenizer_file
 from tidemark.session import workspace
 
 BATCH_BYTES = 4 << 20
-BATCH = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_links array<long>, groups_sha256 array<string>, "
-         "links array<int>, a array<long>, b array<long>, n array<long>")
+# Rows are documents, with ``links``, or pairs of ids, with ``pair``.
+LINKED = "block long, doc_id long, n_a long, n_b long, n_links long, groups_sha256 string, links binary, pair int, a int, b int, n long"
+SCHEMA = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "binary": pa.binary()}[kind])
+                    for name, kind in map(str.split, LINKED.split(","))])
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -103,10 +105,10 @@ def _group_hashes(a: pa.Array, b: pa.Array, last_a: np.ndarray, last_b: np.ndarr
     return [hashlib.sha256(data[x:y - 1]).hexdigest() if y > x else "" for x, y in zip(at[:-1], at[1:], strict=True)]
 
 
-def align_batch(doc_ids: list, texts: list[str | None], both: Tokenizers) -> dict:
-    """The documents' counts and group hashes, their links, and how often each pair is linked.
+def align_batch(doc_ids: pa.Array, texts: list[str | None], both: Tokenizers) -> tuple[pa.Table, pa.Table]:
+    """The documents' counts, group hashes and links, and how often each pair of ids is linked.
 
-    ``links`` holds for each link the number of its pair of ids in ``a``, ``b`` and ``n``.
+    ``links`` holds for each link the number of its pair as a little-endian 32-bit number.
     """
     texts = [t or "" for t in texts]
     ids_a, ids_b = both(texts)
@@ -116,16 +118,20 @@ def align_batch(doc_ids: list, texts: list[str | None], both: Tokenizers) -> dic
     a, b = _ends(ids_a, both.bytes_a, "a"), _ends(ids_b, both.bytes_b, "b")
     links = a.join(b, ["doc", "end"], join_type="inner", use_threads=False)
     pair = pc.add(pc.multiply(links["a"].cast(pa.int64()), len(both.bytes_b)), links["b"]).combine_chunks().dictionary_encode()
-    counts = pa.table({"pair": pair.indices}).group_by("pair", use_threads=False).aggregate([([], "count_all")]).sort_by("pair")
+    counts = pa.table({"pair": pair.indices}).group_by("pair", use_threads=False).aggregate([([], "count_all")])
+    linked_a, linked_b = np.divmod(pair.dictionary.to_numpy()[counts["pair"].to_numpy()], len(both.bytes_b))
     # The join gives links in any order; from here on they stand as in the texts.
-    row_b, row_pair = np.full(a.num_rows, -1), np.zeros(a.num_rows, np.int32)
+    row_b, row_pair = np.full(a.num_rows, -1), np.zeros(a.num_rows, "<i4")
     row_b[links["a_row"].to_numpy()], row_pair[links["a_row"].to_numpy()] = links["b_row"].to_numpy(), pair.indices.to_numpy()
     last_a = np.flatnonzero(row_b >= 0)
     size_a, size_b = np.diff(ids_a.offsets.to_numpy()), np.diff(ids_b.offsets.to_numpy())
-    linked_a, linked_b = np.divmod(pair.dictionary.to_numpy(), len(both.bytes_b))
-    return {"doc_id": doc_ids, "n_a": size_a.astype(np.int64), "n_b": size_b.astype(np.int64), "n_links": np.bincount(links["doc"].to_numpy(), minlength=len(texts)),
-            "groups_sha256": _group_hashes(pc.list_flatten(ids_a), pc.list_flatten(ids_b), last_a, row_b[last_a], size_a + size_b, both),
-            "links": row_pair[last_a], "a": linked_a, "b": linked_b, "n": counts["count_all"].to_numpy()}
+    n_links = np.bincount(links["doc"].to_numpy(), minlength=len(texts))
+    held = pa.py_buffer(row_pair[last_a].tobytes())
+    documents = pa.table({
+        "doc_id": doc_ids, "n_a": size_a, "n_b": size_b, "n_links": n_links,
+        "groups_sha256": _group_hashes(pc.list_flatten(ids_a), pc.list_flatten(ids_b), last_a, row_b[last_a], size_a + size_b, both),
+        "links": pa.BinaryArray.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((np.r_[0, np.cumsum(n_links)] * 4).astype(np.int32)), held])})
+    return documents, pa.table({"pair": counts["pair"], "a": linked_a, "b": linked_b, "n": counts["count_all"]})
 
 
 def _slices(batch: pa.RecordBatch):
@@ -135,29 +141,21 @@ def _slices(batch: pa.RecordBatch):
     return [batch.slice(x, y - x) for x, y in zip(edges[:-1], edges[1:], strict=True) if y > x]
 
 
-def _as_row(block: int, columns: dict) -> pa.RecordBatch:
-    """A batch's arrays as the lists of one row."""
-    lists = [pa.array(c, pa.int64()) if name == "doc_id" else pa.array(c) for name, c in columns.items()]
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in lists]
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *lists], ["block", *columns])
-
-
-def _summed(batch: pa.Table, totals: pa.Table) -> pa.Table:
+def _summed(documents: pa.Table, totals: pa.Table) -> pa.Table:
     """Adds up, over each document's links, what their pairs have in the whole corpus."""
-    row = {name: batch[name].combine_chunks().flatten() for name in batch.column_names if name != "block"}
-    pair, total, best = (totals[c].to_numpy() for c in ("pair", "total", "best"))
-    ends, links, sums = np.r_[0, np.cumsum(row["n_links"].to_numpy())], row["links"].to_numpy(), []
-    for value in (best, total):
-        of_pair = np.zeros(len(row["a"]), np.int64)
-        of_pair[pair] = value
-        sums.append(np.diff(np.r_[0, np.cumsum(of_pair[links])][ends]))
-    return pa.table({"doc_id": row["doc_id"], "n_a": row["n_a"], "n_b": row["n_b"], "n_groups": row["n_links"], "n_links": row["n_links"],
-                     "n_best": sums[0], "count_sum": sums[1], "groups_sha256": row["groups_sha256"]})
+    links = np.frombuffer(b"".join(documents["links"].to_pylist()), "<i4")
+    ends, pair = np.r_[0, np.cumsum(documents["n_links"].to_numpy())], totals["pair"].to_numpy()
+    out = documents.select(["doc_id", "n_a", "n_b", "n_links", "n_links", "groups_sha256"]).rename_columns(["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
+    for place, (name, value) in enumerate((("n_best", "best"), ("count_sum", "total")), 5):
+        of_pair = np.zeros(pair.max(initial=-1) + 1, np.int64)
+        of_pair[pair] = totals[value].to_numpy()
+        out = out.add_column(place, name, pa.array(np.diff(np.r_[0, np.cumsum(of_pair[links])][ends])))
+    return out
 
 
 def link_tokens(docs: DataFrame, rank_file: str, piece_model: str) -> DataFrame:
-    """Batches of aligned texts, stored: ``block``, the documents' figures as lists, and in ``a``,
-    ``b`` and ``n`` the pairs of ids that the batch links and how often."""
+    """Aligned texts, stored: a row for each document, and one for each pair of ids that a batch of
+    documents (a ``block``) links, with how often it does."""
     content = []
     for path in (rank_file, piece_model):
         with open(path, "rb") as file:
@@ -167,18 +165,21 @@ def link_tokens(docs: DataFrame, rank_file: str, piece_model: str) -> DataFrame:
         both, block = tokenizers(*content), TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in _slices(batch):
-                yield _as_row(block, align_batch(part["doc_id"].to_pylist(), part["text"].to_pylist(), both))
+                for table in align_batch(part["doc_id"], part["text"].to_pylist(), both):
+                    columns = {"block": pa.array(np.full(table.num_rows, block)), **{c: table[c] for c in table.column_names}}
+                    missing = pa.nulls(table.num_rows)
+                    yield from pa.table([columns.get(f.name, missing) for f in SCHEMA], SCHEMA.names).cast(SCHEMA).combine_chunks().to_batches()
                 block += 1
 
     folder = workspace(docs.sparkSession, "alignment")
-    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, BATCH).write.parquet(folder)
+    docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, LINKED).write.parquet(folder)
     return docs.sparkSession.read.parquet(folder)
 
 
 def pair_counts(linked: DataFrame) -> DataFrame:
     """``a, b, total, best``: how often two ids are linked in all texts, and whether no other ``a`` is
     linked to ``b`` more often. This maps one vocabulary to the other."""
-    pairs = linked.select(F.inline(F.arrays_zip("a", "b", "n"))).groupBy("a", "b").agg(F.sum("n").alias("total"))
+    pairs = linked.where("pair IS NOT NULL").groupBy("a", "b").agg(F.sum("n").alias("total"))
     return pairs.withColumn("best", (F.col("total") == F.max("total").over(Window.partitionBy("b"))).cast("int"))
 
 
@@ -192,9 +193,10 @@ def align_tokens(docs: DataFrame, rank_file: str, piece_model: str) -> DataFrame
     rows count each; an empty table gives an empty result.
     """
     linked = link_tokens(docs, rank_file, piece_model)
-    own = linked.select("block", F.posexplode(F.arrays_zip("a", "b"))).select(F.col("block").alias("batch"), F.col("pos").alias("pair"), "col.a", "col.b")
+    own = linked.where("pair IS NOT NULL").select(F.col("block").alias("batch"), "pair", "a", "b")
     totals = own.join(pair_counts(linked), ["a", "b"]).select("batch", "pair", "total", "best")
-    return linked.groupBy("block").cogroup(totals.groupBy("batch")).applyInArrow(_summed, ALIGNED)
+    documents = linked.where("links IS NOT NULL").select("block", "doc_id", "n_a", "n_b", "n_links", "links", "groups_sha256")
+    return documents.groupBy("block").cogroup(totals.groupBy("batch")).applyInArrow(_summed, ALIGNED)
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
