@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.blocks import read_documents
 from tidemark.llm.byte_pair import PATTERN, read_ranks
-from tidemark.llm.pieces import Remembered, id_lists, in_small_batches, split_words, tokenizer_file
+from tidemark.llm.pieces import Remembered, in_small_batches, split_words, tokenizer_file
 from tidemark.session import workspace
 
 WINDOW = 2048
 END_OF_TEXT = 1
+BROADCAST_ROWS = 500_000
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -129,10 +130,10 @@ def queued_tokens(docs: DataFrame, rank_file: str, end: int) -> DataFrame:
                 queued[source] = ahead[-1] + own.size
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["source"], pa.array([part] * len(ids), pa.int32()), pa.array(ahead, pa.int64()),
-                 pa.array([x.size for x in ids], pa.int64()), id_lists(ids)], ["doc_id", "source", "part", "ahead", "size", "ids"])
+                 pa.array([x.size for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())], ["doc_id", "source", "part", "ahead", "size", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text").mapInArrow(
-        run, "doc_id long, source string, part int, ahead long, size long, ids array<int>")
+        run, "doc_id long, source string, part int, ahead long, size long, ids binary")
 
 
 def _pieces(rows: list[tuple], queue: int, rounds: Rounds, window: int) -> list[tuple]:
@@ -181,7 +182,7 @@ def pack(docs: DataFrame, rank_file: str, window: int = WINDOW, weights: dict[st
             by_queue: dict[int, list[tuple]] = {}
             for doc, source, begin, ids in zip(batch["doc_id"].to_pylist(), batch["source"].to_pylist(), batch["begin"].to_pylist(),
                                                batch["ids"], strict=True):
-                by_queue.setdefault(queues[source], []).append((doc, begin, ids.values.to_numpy()))
+                by_queue.setdefault(queues[source], []).append((doc, begin, np.frombuffer(ids.as_buffer(), "<i4")))
             out = []
             for queue, own in by_queue.items():
                 own.sort(key=lambda x: x[1])
@@ -192,6 +193,8 @@ def pack(docs: DataFrame, rank_file: str, window: int = WINDOW, weights: dict[st
             yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*out, strict=True), kinds, strict=True)],
                                              ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
+    if parts.count() <= BROADCAST_ROWS:  # about 100 bytes each; the join is the same without it, but sorts all tokens
+        parts = F.broadcast(parts)
     placed = rows.alias("r").join(parts.alias("p"), (F.col("r.part") == F.col("p.part")) & F.col("r.source").eqNullSafe(F.col("p.source")))
     return placed.select("doc_id", "r.source", (F.col("ahead") + F.col("earlier")).alias("begin"), "ids").mapInArrow(run, PIECE)
 
