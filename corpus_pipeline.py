@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import line_dedup, packing, simhash_dedup, suffix_dedup, toxicity
@@ -20,41 +20,54 @@ from tidemark.llm.pieces import tokenizer_file
 from tidemark.session import workspace
 
 
-def _shortened(docs: DataFrame, columns: list[str], removed: str) -> DataFrame:
-    """Rows with their new text and its length; those that lost all of their text go."""
-    length = F.char_length("text").cast("long")
-    docs = docs.where(f"{removed} = 0 OR trim(text) <> ''")
-    return docs.select(*(F.when(F.col(removed) > 0, length).otherwise(F.col(c)).alias(c) if c == "n_chars" else F.col(f"`{c}`") for c in columns))
+def _slim(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as ``row``, so that none of their names is in the way."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row"), *more)
+
+
+def _whole(rows: DataFrame, columns: list[str], removed: str = "0") -> DataFrame:
+    """Rows with their own columns and the present text, whose length is counted anew if it lost something.
+
+    Rows that lost all of their text go.
+    """
+    shorter = F.expr(f"{removed} > 0")
+    values = {"text": F.col("text")}
+    if "n_chars" in columns:
+        values["n_chars"] = F.when(shorter, F.char_length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    return rows.where(~shorter | (F.trim("text") != "")).select(*(values.get(c, F.col("row").getField(c)).alias(c) for c in columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't call toxic; texts without words stay."""
     model = toxicity.fit_toxicity(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score(docs, model).where("toxicity < 0.5").select(*(F.col(f"`{c}`") for c in docs.columns))
+    return _whole(toxicity.score(_slim(docs), model).where("toxicity < 0.5"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the line blocks that an earlier one has; copies of which nothing is left go."""
-    return _shortened(line_dedup.remove_shared_lines(docs), docs.columns, "_lines.n_removed")
+    return _whole(line_dedup.remove_shared_lines(_slim(docs)), docs.columns, "_lines.n_removed")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest number of each near-duplicate group, one without a number only if none has one.
 
-    Rows are told apart by number and text, so different texts with one number are both kept.
+    Rows are numbered and stored first, so different texts with one ``doc_id`` are never mixed up.
     """
-    named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = simhash_dedup.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).selectExpr("doc_id AS _row", "component_id").distinct()
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    leaders = groups.join(named.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return named.join(leaders, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+    numbered = workspace(spark, "numbered")
+    _slim(docs, F.monotonically_increasing_id().alias("number")).write.parquet(numbered)
+    rows = spark.read.parquet(numbered)
+    groups = simhash_dedup.near_duplicates(rows.select(F.col("number").alias("doc_id"), "text")).selectExpr("doc_id AS number", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    leaders = groups.join(rows.select("number", "doc_id"), "number").groupBy("component_id").agg(F.min_by("number", order).alias("number"))
+    return _whole(rows.join(leaders, "number", "left_semi"), docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without byte strings of 400 and more that occur again; those of which nothing is left go."""
-    cut = suffix_dedup.remove_repeated_bytes(docs).withColumnRenamed("n_removed", "_removed")
-    # Texts that lost nothing come back as they were, but for null ones, which are empty now.
-    return _shortened(cut.select("row.*", F.col("kept_text").alias("text"), "_removed"), docs.columns, "_removed")
+    """Documents without byte strings of 400 and more that occur again; those of which nothing is left go.
+
+    Null texts are empty from here on.
+    """
+    return _whole(suffix_dedup.remove_repeated_bytes(docs).select(F.col("kept_text").alias("text"), "row", "n_removed"), docs.columns, "n_removed")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
