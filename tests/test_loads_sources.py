@@ -9,6 +9,7 @@ from tidemark import jobs
 from tidemark.operators import loads
 from tidemark.plans import mapping
 from tidemark.sources import documents, files
+from tidemark.sources.tables import ExtractError, read_table
 from tidemark.sources.warehouse import Warehouse
 
 
@@ -69,16 +70,29 @@ def test_watermark_is_strict(spark, scratch):
 
 
 def test_upsert_changed_versions(spark):
-    stored = spark.createDataFrame([("a", 5), ("b", 5), ("c", 5), ("d", None), ("e", 5)], "id string, v long")
-    incoming = spark.createDataFrame([("a", 5), ("b", 4), ("c", 6), ("d", 4), ("e", None), ("f", 1)],
-                                     "id string, v long")
-    merged, applied, counts = loads.upsert_changed(stored, incoming, "id", "v")
+    stored = spark.createDataFrame([("a", 5, 0), ("b", 5, 0), ("c", 5, 0), ("d", None, 0), ("e", 5, 0)], "id string, v long, fetch int")
+    incoming = spark.createDataFrame([("a", 5, 1), ("b", 4, 1), ("c", 6, 1), ("d", 4, 1), ("e", None, 1), ("f", 1, 1)],
+                                     "id string, v long, fetch int")
+    merged, applied, counts = loads.upsert_changed(stored, incoming, "id", "v", "fetch")
     assert sorted(r.id for r in applied.collect()) == ["c", "d", "e", "f"]
     c = counts.first()
     assert (c.new, c.updated, c.unchanged) == (1, 3, 2)
     assert {r.id: r.v for r in merged.collect()} == {"a": 5, "b": 5, "c": 6, "d": 4, "e": None, "f": 1}
 
 
+def test_the_last_duplicate_wins(spark):
+    rows = spark.createDataFrame([(1, "a", 3), (1, "b", 9), (1, "c", 5)], "k int, v string, at int").coalesce(1)
+    assert [r.v for r in loads.upsert(None, rows, ["k"]).collect()] == ["c"]
+    assert [r.v for r in loads.upsert(None, rows, ["k"], "at").collect()] == ["b"]
+
+
+def test_an_extract_without_a_declared_column_is_refused(spark, scratch):
+    accounts = spark.createDataFrame([("a", "a@example.com")], "id string, email string")
+    accounts.write.parquet(f"{scratch}/accounts.parquet")
+    with pytest.raises(ExtractError, match="balance"):
+        read_table(spark, scratch, "accounts")
+
+
 def test_replace_range_keeps_overlaps(spark, scratch):
     path = os.path.join(scratch, "store")
     d = dt.date

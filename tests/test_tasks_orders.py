@@ -86,6 +86,25 @@ def test_update_rule(spark):
     assert got[("f", 3)] == "updated" and got[("f", 4)] == "unchanged"
 
 
+def test_a_second_fetch_replaces_only_changed_tasks_and_their_comments(spark, scratch):
+    from tidemark.schemas import FULFIL_TASKS
+    from tidemark.sources.warehouse import Warehouse
+    wh = Warehouse(spark, scratch)
+    first = [_task("a", 1, 5, ["a1"]), _task("b", 1, 5, ["b1"]), _task("c", 1, 5, ["c1"])]
+    second = [_task("a", 8, 5, ["a1", "a2"]), _task("b", 8, 6, ["b1", "b2"]), _task("d", 8, 5)]
+    early, late = (dt.datetime(2025, 2, day, tzinfo=dt.timezone.utc) for day in (1, 9))
+    tasks.store_tasks(wh, spark.createDataFrame(first, FULFIL_TASKS), early)
+    everything = spark.createDataFrame(first + second, FULFIL_TASKS)
+    for _ in range(2):  # the second time there is nothing new
+        tasks.store_tasks(wh, everything, late)
+        board = {r.task_id: r.synced_at.day for r in wh.read("orders_board").collect()}
+        assert board == {"a": 1, "b": 9, "c": 1, "d": 9}
+        comments = {r.comment_id: r.synced_at.day for r in wh.read("task_comments").collect()}
+        assert comments == {"a1": 1, "b1": 9, "b2": 9, "c1": 1}  # a2 came with a version that wasn't newer
+        counts = sorted((r.fetched_at.day, r.new_tasks, r.updated_tasks, r.unchanged_tasks) for r in wh.read("task_fetches").collect())
+        assert counts == [(1, 3, 0, 0), (8, 1, 1, 1)]
+
+
 def test_order_coverage_counts(spark):
     o = spark.createDataFrame([(1,), (2,)], "order_id bigint")
     b = spark.createDataFrame([(2,), (2,), (None,)], "order_number bigint")

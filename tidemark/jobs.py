@@ -18,6 +18,7 @@ from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
 from tidemark.defaults import days_before
 from tidemark.plans import (behaviour, billing, engagement, filters, orders, projects, searchstats,
                              mapping, marketplace, meeting_pages, publishers, tasks, transcripts, usage, web)
+from tidemark.plans import full_sync as sync
 from tidemark import schemas
 from tidemark.operators import loads
 from tidemark.session import ensure_utc, workspace
@@ -149,12 +150,19 @@ def parse_order_titles(spark, root):
 
 
 def _stored(spark, name: str, rows, keys: list[str]):
-    """Upsert rows into a stored table and return the table."""
-    return loads.store_upsert(Warehouse(spark, workspace(spark, name)), name, rows, keys)
+    """Upsert rows into a stored table, stamped with the time of the run, and return them as stored."""
+    return loads.store_upsert(Warehouse(spark, workspace(spark, name)), name, rows, keys, SYNCED_AT).select(*rows.columns)
+
+
+def _stored_tasks(spark, root, table: str):
+    """Apply all landed fetches to an empty warehouse and return one of its tables."""
+    wh = Warehouse(spark, workspace(spark, "tasks"))
+    tasks.store_tasks(wh, _t(spark, root, "fulfil_tasks"), SYNCED_AT)
+    return wh.read(table)
 
 
 def sync_tasks(spark, root):
-    return _stored(spark, "tasks", _board(spark, root), ["task_id"])
+    return _stored_tasks(spark, root, "orders_board")
 
 
 def task_change_counts(spark, root):
@@ -333,10 +341,12 @@ def credit_budget(spark, root):
 
 # --- behaviour snapshots -------------------------------------------------------------------
 
-def _appended(spark, name: str, rows):
+def _appended(spark, name: str, rows, partition_by=()):
     """Append snapshot rows to a stored table and return the table."""
     path = workspace(spark, name)
-    return spark.read.schema(rows.schema).parquet(path) if loads.append_snapshot(path, rows) else rows
+    if not loads.append_snapshot(path, rows, partition_by=partition_by):
+        return rows
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def pivot_behaviour_metrics(spark, root):
@@ -344,7 +354,8 @@ def pivot_behaviour_metrics(spark, root):
 
 
 def behaviour_breakdowns(spark, root):
-    return _appended(spark, "breakdowns", behaviour.behaviour_breakdowns(_t(spark, root, "behaviour_snapshots")))
+    """The device, country, browser, system and page tables, each a folder ``breakdown=...`` of its own."""
+    return _appended(spark, "breakdowns", behaviour.behaviour_breakdowns(_t(spark, root, "behaviour_snapshots")), ["breakdown"])
 
 
 def latest_snapshot(spark, root):
@@ -442,8 +453,9 @@ def ingest_new_meetings(spark, root):
     ledger = _stored(spark, "meeting_ledger", transcripts.ingest_new_meetings(meetings, None, SYNCED_AT), ["recording_id"])
     path = workspace(spark, "transcript-documents")
     transcripts.render_transcripts(meetings).join(ledger.select("recording_id"), "recording_id", "left_semi").write.parquet(path)
-    listed, new = meetings.select("recording_id").distinct().count(), ledger.count()
-    LOG.info("%d recordings listed, %d new, %d without a transcript yet; documents are in %s", listed, new, listed - new, path)
+    counts = transcripts.ingest_counts(meetings).first()
+    LOG.info("%d recordings listed, %d new, %d known, %d without a transcript yet; documents are in %s",
+             counts.total, counts.new, counts.skipped, counts.errors, path)
     return ledger
 
 
@@ -496,6 +508,12 @@ def build_context(spark, root):
 
 # --- loads, sources and exports ----------------------------------------------------------
 
+def full_sync(spark, root):
+    """Rows of every warehouse table after one run over all landed tables, from an empty warehouse."""
+    wh = Warehouse(spark, workspace(spark, "warehouse"))
+    return sync.full_sync(wh, lambda name: _t(spark, root, name), REPORT_AS_OF, SYNCED_AT)
+
+
 def refresh_accounts(spark, root):
     wh = Warehouse(spark, workspace(spark, "accounts"))
     return loads.full_refresh(wh, "accounts", _t(spark, root, "accounts"), key="id", synced_at=SYNCED_AT)

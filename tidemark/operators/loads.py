@@ -5,7 +5,7 @@
 * backfill by day -- reload whole days from the watermark's day, replacing partitions.
 * sync status -- source and target counts side by side.
 * upsert -- replace whole rows by key, last incoming duplicate wins, never delete.
-* upsert changed -- skip rows whose stored version is not older.
+* upsert changed -- apply fetched versions in order, skipping those that are not newer.
 * replace range -- rewrite only the partitions of one report range.
 * append snapshot -- stamp rows and append them, skipping empty input.
 
@@ -16,6 +16,7 @@ scan of the source as a literal filter.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from collections.abc import Sequence
 
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.warehouse import Warehouse
 
+LOG = logging.getLogger(__name__)
+
 
 class LoadError(ValueError):
     """A load was refused; the stored table is unchanged."""
@@ -67,9 +70,12 @@ def append_after_watermark(wh: Warehouse, table: str, source: DataFrame, ts_col:
                            full: bool = False, partition_by: list[str] | None = None) -> dict:
     """Append new source rows to the log table; a rerun resumes from the stored watermark.
 
-    A missing or empty target, or ``full``, reloads everything as a new table version."""
+    A missing or empty target, or ``full``, reloads everything as a new table version; an empty
+    source changes nothing."""
     target = wh.read(table)
     started = time.monotonic()
+    if (full or target is None) and source.isEmpty():
+        return {"rows_loaded": 0, "watermark": None, "seconds": 0.0, "rows_per_second": 0.0}
     if full or target is None or target.isEmpty():
         mark, counted = None, Observation()
         wh.publish(table, source.observe(counted, F.count(F.lit(1)).alias("n")), partition_by)
@@ -82,6 +88,7 @@ def append_after_watermark(wh: Warehouse, table: str, source: DataFrame, ts_col:
         writer.parquet(wh.current_path(table))
     n = counted.get["n"]  # counted while the rows were written
     seconds = max(time.monotonic() - started, 1e-9)
+    LOG.info("%s: %d rows loaded after %s, %.0f rows per second", table, n, mark, n / seconds)
     return {"rows_loaded": n, "watermark": mark, "seconds": seconds, "rows_per_second": n / seconds}
 
 
@@ -103,6 +110,8 @@ def backfill_by_day(wh: Warehouse, table: str, source: DataFrame, ts_col: str =
     Returns the per-day plan that was loaded."""
     target = wh.read(table)
     plan, start = backfill_plan(source, target, ts_col, date_col)
+    for day in plan.toLocalIterator():  # one row per day
+        LOG.info("%s: %s has %d rows to load", table, day[date_col], day.rows)
     if target is None:
         wh.publish(table, source, partition_by=[date_col])
         return plan
@@ -131,13 +140,12 @@ def sync_status(pairs: Sequence[tuple[str, DataFrame, DataFrame | None]], ts_col
 
 def upsert(target: DataFrame | None, incoming: DataFrame, keys: Sequence[str],
            order_col: str | None = None, synced_at: dt.datetime | None = None) -> DataFrame:
-    """Replace whole rows by key; the last incoming duplicate (by ``order_col``) wins;
-    rows absent from ``incoming`` stay."""
-    if order_col is not None:
-        last = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
-        incoming = incoming.withColumn("_n", F.row_number().over(last)).filter("_n = 1").drop("_n")
-    else:
-        incoming = incoming.dropDuplicates(list(keys))
+    """Replace whole rows by key; the last incoming duplicate wins, by ``order_col`` or else as
+    the rows arrive; rows absent from ``incoming`` stay."""
+    arrival = F.monotonically_increasing_id() if order_col is None else F.col(order_col)
+    last = Window.partitionBy(*keys).orderBy(F.col("_arrival").desc())
+    incoming = (incoming.withColumn("_arrival", arrival).withColumn("_n", F.row_number().over(last))
+                .filter("_n = 1").drop("_n", "_arrival"))
     if synced_at is not None:
         incoming = incoming.withColumn("synced_at", F.lit(synced_at).cast("timestamp"))
     if target is None:
@@ -153,22 +161,45 @@ def store_upsert(wh: Warehouse, table: str, incoming: DataFrame, keys: Sequence[
     return wh.read(table)
 
 
-def upsert_changed(target: DataFrame | None, incoming: DataFrame, key: str, version_col: str):
-    """Apply incoming rows unless both versions are set and the stored one is not older.
+def label_versions(versions: DataFrame, key: str, version_col: str, order_col: str,
+                   stored: DataFrame | None = None) -> DataFrame:
+    """Each fetched version with ``change``: what happens when all are applied in order.
 
-    Returns (merged table, applied incoming rows, counts row of new/updated/unchanged)."""
-    inc = incoming.dropDuplicates([key])
-    if target is None:
-        labelled = inc.withColumn("change", F.lit("new"))
+    A version is ``new`` if its key isn't stored yet, ``unchanged`` if both it and the stored one
+    have a ``version_col`` and the stored one isn't older, and ``updated`` otherwise. ``stored``
+    holds ``key`` and ``version_col`` of the table before the first fetch; a repeated fetch of a
+    key counts once. All is found in one pass per key: a version without ``version_col`` resets
+    the comparison, and up to the next one the stored value is the largest so far."""
+    versions = versions.dropDuplicates([key, order_col])
+    if stored is None:
+        versions = versions.withColumns({"_held": F.lit(None).cast(versions.schema[version_col].dataType), "_had": F.lit(None).cast("boolean")})
     else:
-        stored = target.select(F.col(key).alias("_k"), F.col(version_col).alias("_stored"), F.lit(True).alias("_had"))
-        j = inc.join(stored, inc[key] == stored["_k"], "left")
-        skip = F.col(version_col).isNotNull() & F.col("_stored").isNotNull() & (F.col("_stored") >= F.col(version_col))
-        labelled = j.withColumn("change", F.when(F.col("_had").isNull(), "new")
-                                .when(skip, "unchanged").otherwise("updated")).drop("_k", "_stored", "_had")
-    applied = labelled.filter(F.col("change") != "unchanged").drop("change")
+        held = stored.select(F.col(key), F.col(version_col).alias("_held"), F.lit(True).alias("_had"))
+        versions = versions.join(held, key, "left")
+    by_key, version = Window.partitionBy(key).orderBy(order_col), F.col(version_col)
+    versions = versions.withColumns({"_resets": F.count_if(version.isNull()).over(by_key), "_first": F.row_number().over(by_key) == 1})
+    so_far = Window.partitionBy(key, "_resets").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    current = F.greatest(F.max(version).over(so_far), F.when(F.col("_resets") == 0, F.col("_held")))
+    change = (F.when(F.col("_first") & F.col("_had").isNull(), "new")
+              .when(F.coalesce(current >= version, F.lit(False)), "unchanged").otherwise("updated"))
+    return versions.withColumn("change", change).drop("_held", "_had", "_resets", "_first")
+
+
+def last_applied(labelled: DataFrame, key: str, order_col: str) -> DataFrame:
+    """The version of each key that is stored once all are applied, without keys that didn't change."""
+    latest = Window.partitionBy(key).orderBy(F.col(order_col).desc())
+    return (labelled.filter(F.col("change") != "unchanged").withColumn("_n", F.row_number().over(latest))
+            .filter("_n = 1").drop("_n"))
+
+
+def upsert_changed(target: DataFrame | None, incoming: DataFrame, key: str, version_col: str, order_col: str):
+    """Apply fetched versions to a table, skipping those that aren't newer.
+
+    Returns (merged table, applied incoming rows, counts row of new/updated/unchanged)."""
+    labelled = label_versions(incoming, key, version_col, order_col, target)
+    applied = last_applied(labelled, key, order_col).drop("change")
     counts = labelled.agg(*[F.count_if(F.col("change") == c).alias(c) for c in ("new", "updated", "unchanged")])
-    return upsert(target, applied, [key]), applied, counts
+    return upsert(target, applied, [key], order_col), applied, counts
 
 
 def replace_range(path: str, incoming: DataFrame, start: dt.date, end: dt.date,
@@ -184,12 +215,13 @@ def replace_range(path: str, incoming: DataFrame, start: dt.date, end: dt.date,
     return True
 
 
-def append_snapshot(path: str, rows: DataFrame, snapshot_time: dt.datetime | None = None) -> int:
+def append_snapshot(path: str, rows: DataFrame, snapshot_time: dt.datetime | None = None,
+                    partition_by: Sequence[str] = ()) -> int:
     """Stamp and append rows with no de-duplication; empty input is skipped."""
     if snapshot_time is not None:
         rows = rows.withColumn("snapshot_time", F.lit(snapshot_time).cast("timestamp"))
     if rows.isEmpty():
         return 0
     counted = Observation()
-    rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(path)
+    rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy(*partition_by).parquet(path)
     return counted.get["n"]
