@@ -50,6 +50,9 @@ TITLES = [
     ("105, Guest Post, eps.example, $., e@example.com", (1, 105, "Guest Post", "eps.example", None, "e@example.com")),
     ("106, Guest Post, zeta.example, $1.2.3, f@example.com", (3, 106, None, "zeta.example", D("106.00"), "f@example.com")),
     ("107, Guest Post, eta.example, $1,200, g@example.com", (1, 107, "Guest Post", "eta.example", D("1.00"), "200, g@example.com")),
+    ("ID 108 theta.example 60 h@example.com", (2, 108, None, "theta.example 60 h@example", None, "com")),
+    ("ID 109, iota.example 35", (2, 109, None, "iota.example", D("3.00"), "5")),
+    ("ID 110111 ask again", (3, 110111, None, None, D("110111.00"), None)),
     ("call the seller", (3, None, None, None, None, None)),
 ]
 

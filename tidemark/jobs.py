@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
 from tidemark.defaults import days_before
-from tidemark.plans import (behaviour, billing, engagement, filters, orders, projects, searchstats,
-                             mapping, marketplace, meeting_pages, publishers, tasks, transcripts, usage, web)
+from tidemark.plans import (activity, behaviour, billing, engagement, filters, orders, projects, searchstats,
+                             mapping, marketplace, meeting_pages, publishers, store_documents, tasks, transcripts, usage, web)
 from tidemark.plans import full_sync as sync
 from tidemark import schemas
 from tidemark.operators import loads
@@ -244,6 +244,17 @@ def weekly_active_users(spark, root):
     return billing.weekly_active_users(_t(spark, root, "request_log"))
 
 
+def rolling_active_users(spark, root):
+    """Active users of every day and of the weeks and months ending with it, from the stored users of each day."""
+    path, log = workspace(spark, "daily-users"), _t(spark, root, "request_log")
+    activity.store_daily_users(path, log)
+    return activity.rolling_active_users(spark.read.schema("email string, date date").parquet(path))
+
+
+def retention_cohorts(spark, root):
+    return activity.retention_cohorts(_t(spark, root, "accounts"), _t(spark, root, "request_log"))
+
+
 def monthly_churn(spark, root):
     return billing.monthly_churn(_t(spark, root, "subscriptions"), REPORT_AS_OF)
 
@@ -416,6 +427,10 @@ def traffic_pages(spark, root):
     return web.traffic_pages(_t(spark, root, "web_events"), *TRAFFIC_RANGE)
 
 
+def signup_paths(spark, root):
+    return web.signup_paths(_t(spark, root, "web_events"))
+
+
 def signup_journeys(spark, root):
     return web.signup_journeys(_t(spark, root, "web_events"))
 
@@ -508,6 +523,18 @@ def build_context(spark, root):
 
 # --- loads, sources and exports ----------------------------------------------------------
 
+def load_store_documents(spark, root):
+    """The store's payments, companies, unlocks and completed project orders, each in a table of its own."""
+    wh = Warehouse(spark, workspace(spark, "documents"))
+    store_documents.store_documents(wh, _t(spark, root, "raw_documents"), SYNCED_AT)
+    return store_documents.loaded_documents(wh)
+
+
+def reconcile_payments(spark, root):
+    payments = load_store_documents(spark, root).filter(F.col("table_name") == "payments")
+    return store_documents.reconcile_payments(_t(spark, root, "market_orders"), payments)
+
+
 def full_sync(spark, root):
     """Rows of every warehouse table after one run over all landed tables, from an empty warehouse."""
     wh = Warehouse(spark, workspace(spark, "warehouse"))

@@ -141,6 +141,30 @@ def traffic_by_location_and_device(events: DataFrame, start: dt.date, end: dt.da
                       "country", "city", "device", "sessions", "users", "pageviews")
 
 
+def signup_paths(events: DataFrame) -> DataFrame:
+    """The pages that visitors saw before they signed up in a session, joined by `` > ``, and how many
+    sign-ups each path led to, most common first.
+
+    A page seen twice in a row counts once, so repeated events change nothing. Only sessions with a
+    sign-up are gathered."""
+    sid, page = param("ga_session_id", "int_value").alias("sid"), param("page_location").alias("page")
+    own = events.filter(F.col("event_name").isin("sign_up", "page_view")).select("user_pseudo_id", sid, "event_name", "event_timestamp", page)
+    own = own.filter(F.col("sid").isNotNull())
+    ends = own.filter(F.col("event_name") == "sign_up").groupBy("user_pseudo_id", "sid").agg(F.min("event_timestamp").alias("signed_up"))
+    views = own.filter((F.col("event_name") == "page_view") & F.col("page").isNotNull()).select("user_pseudo_id", "sid", "event_timestamp", "page")
+    before = views.join(ends, ["user_pseudo_id", "sid"]).filter("event_timestamp < signed_up")
+    seen = before.groupBy("user_pseudo_id", "sid").agg(F.array_sort(F.collect_set(F.struct("event_timestamp", "page"))).alias("seen"))
+    pages = F.transform("seen", lambda x: x.page)
+    paths = ends.join(seen.withColumn("seen", pages), ["user_pseudo_id", "sid"], "left")
+    steps = F.filter(F.coalesce("seen", F.array().cast("array<string>")), lambda x, i: (i == 0) | (x != F.get("seen", i - 1)))
+    counts = paths.select(steps.alias("steps")).groupBy("steps").agg(F.count(F.lit(1)).alias("signups"))
+    total = ends.agg(F.count(F.lit(1)).alias("all_signups"))
+    return (counts.crossJoin(F.broadcast(total))  # one row
+            .select(F.array_join("steps", " > ").alias("path"), F.size("steps").alias("pages"), "signups",
+                    (F.col("signups") * 100.0 / F.col("all_signups")).alias("pct"))
+            .orderBy(F.col("signups").desc(), "path"))
+
+
 def page_path(location: Column) -> Column:
     """Path and query of a url: the text after the scheme and host."""
     return F.regexp_replace(location, r"^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*", "")
