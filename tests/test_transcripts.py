@@ -95,7 +95,7 @@ def test_index_update_replaces_by_recording(spark, sf_dir):
 
 
 def test_search_matches_brute_force(spark, sf_dir):
-    index = jobs.update_transcript_index(spark, sf_dir).cache()
+    index = T.embed_chunks(jobs.chunk_transcripts(spark, sf_dir)).cache()
     questions = spark.createDataFrame([(1, "invoice budget seller"), (2, "backlink anchor"), (3, "")],
                                       "question_id long, question string")
     hits = T.search_transcripts(index, questions, k=3).collect()

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from tidemark.defaults import REPORT_AS_OF, SYNCED_AT
 from tidemark.defaults import days_before
 from tidemark.plans import (activity, behaviour, billing, engagement, filters, orders, projects, searchstats,
-                             mapping, marketplace, meeting_pages, publishers, store_documents, tasks, transcripts, usage, web)
+                             mapping, marketplace, meeting_pages, publishers, store_documents, tasks, transcript_index,
+                             transcripts, usage, web)
 from tidemark.plans import full_sync as sync
 from tidemark import schemas
 from tidemark.operators import loads
@@ -487,32 +488,34 @@ def chunk_transcripts(spark, root):
 
 
 def embed_chunks(spark, root):
-    return transcripts.embed_chunks(chunk_transcripts(spark, root))
+    return transcript_index.embed_chunks(chunk_transcripts(spark, root))
 
 
-def _index(spark, root):
-    meetings = _meetings(spark, root)
-    ledger = transcripts.ingest_new_meetings(meetings, None, SYNCED_AT)
-    docs = transcripts.render_transcripts(meetings)
-    return transcripts.update_transcript_index(None, ledger, docs)
+def _indexed(spark, root) -> Warehouse:
+    wh = Warehouse(spark, workspace(spark, "transcript-index"))
+    transcript_index.update_index(wh, _meetings(spark, root), SYNCED_AT)
+    return wh
 
 
 def update_transcript_index(spark, root):
-    return _index(spark, root)[0]
+    """The stored chunks with their vectors."""
+    return transcript_index.read_index(_indexed(spark, root))
 
 
 def index_status(spark, root):
-    index, ledger = _index(spark, root)
-    return transcripts.index_status(ledger, index)
+    wh = _indexed(spark, root)
+    ledger = wh.read("meeting_ledger")
+    ledger = transcripts.empty_ledger(spark) if ledger is None else ledger
+    return transcripts.index_status(ledger, transcript_index.read_index(wh))
 
 
 def _hits(spark, root):
-    meetings = _meetings(spark, root)
-    questions = transcripts.questions_from_titles(meetings)
-    return questions, transcripts.search_transcripts(_index(spark, root)[0], questions)
+    questions = transcripts.questions_from_titles(_meetings(spark, root))
+    return questions, transcript_index.search(update_transcript_index(spark, root), questions)
 
 
 def search_transcripts(spark, root):
+    """The chunks most like each recording's title."""
     return _hits(spark, root)[1]
 
 
