@@ -18,7 +18,8 @@ def store_daily_users(path: str, log: DataFrame, since: dt.date | None = None) -
     if since is not None:
         log = log.filter(F.col("date") >= F.lit(since))
     users = log.filter(F.col("email").isNotNull()).select("date", "email").distinct()
-    (users.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
+    # A day goes to one task, or to a few if it is large, so that it isn't spread over many small files.
+    (users.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path))
 
 
 def rolling_active_users(daily_users: DataFrame) -> DataFrame:
