@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["request_log", "detail_opens", "accounts", "subscriptions", "market_orders",
           "fulfil_tasks", "projects", "prospects", "web_events", "search_stats",
-          "behaviour_snapshots", "meetings"]
+          "behaviour_snapshots", "meetings", "unit_ledger"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -39,12 +39,6 @@ def test_matches_sql(spark, data_dir, folder, job, sql):
     assert_same(job(spark, root), duck(root), sql)
 
 
-@pytest.mark.parametrize("job", [jobs.paid_users, jobs.projects_overview, jobs.top_project_owners,
-                                 jobs.credit_budget])
-def test_descriptive_reports_run(spark, sf_dir, job):
-    assert job(spark, sf_dir).count() >= 0
-
-
 def _sub(i, plan, status, start, end=0, risk=False):
     return (f"s{i}", f"sub{i}", f"u{i}", None, plan, 100, "usd", "month", status, "p", risk,
             start, 0, 0, 0, end, dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 1))

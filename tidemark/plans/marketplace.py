@@ -118,13 +118,12 @@ def link_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def unit_spend(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Credit units spent per user and action; only PAID entries count (RESERVED and
-    REFUND do not)."""
+    """Credit units spent per account and action; only PAID entries count (RESERVED and
+    REFUND do not), and only those of users who still have an account."""
     paid = ledger.filter(F.col("status") == "PAID")
-    per = paid.groupBy("user_id", "action_type").agg(F.sum("amount").cast("long").alias("units"),
-                                                    F.count(F.lit(1)).alias("entries"))
+    per = paid.groupBy("user_id", "action_type").agg(F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("units"))
     acc = accounts.select(F.col("id").alias("user_id"), "email")
-    return per.join(acc, "user_id", "left").select("user_id", "email", "action_type", "units", "entries")
+    return per.join(acc, "user_id").select("user_id", "email", "action_type", "units")
 
 
 def starting_balance(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -135,3 +134,9 @@ def starting_balance(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     return a.join(spent, "user_id", "left").select(
         "user_id", "email", "balance", F.coalesce("units_spent", F.lit(0)).alias("units_spent"),
         (F.coalesce("balance", F.lit(0.0)) + F.coalesce("units_spent", F.lit(0))).alias("starting_balance"))
+
+
+UNIT_SPEND_SQL = """
+SELECT a.id AS user_id, any_value(a.email) AS email, action_type, coalesce(sum(amount), 0)::BIGINT AS units
+FROM unit_ledger l JOIN accounts a ON l.user_id = a.id WHERE l.status = 'PAID' GROUP BY a.id, action_type
+"""
