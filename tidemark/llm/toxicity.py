@@ -166,17 +166,17 @@ def fit(words: list[set[str]], toxic: np.ndarray, rounds: int = 4) -> Model:
     common = [w for w, _ in Counter(w for t in clean for w in t).most_common(LANDMARKS // 4)]
     vocabulary = sorted(set().union(*clean))
     usual = [vocabulary[i] for i in rng.choice(len(vocabulary), min(3000, len(vocabulary)), replace=False)] if vocabulary else []
-    blamed, hard = _first_guess(words, toxic), set()
+    blamed, hard = _first_guess(words, toxic), {}
     for _ in range(rounds):
         counts = Counter(filter(None, blamed))
-        landmarks = list(dict.fromkeys([w for w, _ in counts.most_common(LANDMARKS // 2)] + common + sorted(hard)[:LANDMARKS // 4]))
+        landmarks = list(dict.fromkeys([w for w, _ in counts.most_common(LANDMARKS // 2)] + common + sorted(hard, key=lambda w: (-hard[w], w))[:LANDMARKS // 4]))
         against = sorted({*usual, *common, *hard})
         sample = [*counts, *against]
         signs = np.r_[np.ones(len(counts)), -np.ones(len(against))]
         model = _machine(landmarks, sample, signs, np.r_[np.array(list(counts.values()), float), np.full(len(against), 2.0)])
         worst = Scorer(model).worst(words)
         blamed = [w for (_, w), y in zip(worst, toxic, strict=True) if y]
-        hard |= {w for (s, w), y in zip(worst, toxic, strict=True) if not y and w}
+        hard |= {w: s for (s, w), y in zip(worst, toxic, strict=True) if not y and w}
     model.slope, model.middle = _curve(np.array([s for s, _ in worst]), toxic)
     return model
 
