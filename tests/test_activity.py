@@ -33,7 +33,7 @@ def test_new_days_are_added_without_reading_older_requests(spark, scratch):
 
 
 def event(visitor, session, name, at, page=None):
-    value = lambda s=None, i=None: (s, i, None)
+    value = lambda s=None, i=None: (s, i, None)
     params = [("ga_session_id", value(i=session))] + ([("page_location", value(page))] if page else [])
     return (visitor, name, at, params)
 

@@ -86,7 +86,7 @@ def test_breakdowns_match_a_plain_loop(spark, data_dir, folder):
                 want.append((row.snapshot_time.to_pydatetime().replace(tzinfo=None), name, info.get(key),
                              _num(info.get(count), int)))
     got = [tuple(r) for r in jobs.behaviour_breakdowns(spark, f"{data_dir}/{folder}").collect()]
-    key = lambda t: (t[0], t[1], t[2] or "", t[3])
+    key = lambda t: (t[0], t[1], t[2] or "", t[3])
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
@@ -110,7 +110,7 @@ def test_pivot_edge_cases(spark):
 
 
 def test_top_lists_rank_and_latest(spark):
-    pages = lambda *kv: json.dumps([{"metricName": "Country", "information":
+    pages = lambda *kv: json.dumps([{"metricName": "Country", "information":
                                      [{"name": k, "sessionsCount": str(v)} for k, v in kv]}])
     df = behaviour.behaviour_breakdowns(_snap(spark, [(3, pages(("A", 5), ("B", 5))), (3, pages(("C", 7)))]))
     all_time = [(r.rank, r.name, r.sessions) for r in behaviour.top_behaviour_countries(df).collect()]

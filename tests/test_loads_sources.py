@@ -58,7 +58,7 @@ def test_absent_takes_default_but_null_stays(spark):
 
 def test_watermark_is_strict(spark, scratch):
     wh = Warehouse(spark, scratch)
-    ts = lambda h, m: dt.datetime(2025, 1, 1, h, m)
+    ts = lambda h, m: dt.datetime(2025, 1, 1, h, m)
     target = spark.createDataFrame([("x", ts(10, 0))], "id string, timestamp timestamp")
     wh.publish("log", target)
     source = spark.createDataFrame([("a", ts(9, 59)), ("b", ts(10, 0)), ("c", ts(10, 1))],
@@ -96,7 +96,7 @@ def test_an_extract_without_a_declared_column_is_refused(spark, scratch):
 def test_replace_range_keeps_overlaps(spark, scratch):
     path = os.path.join(scratch, "store")
     d = dt.date
-    mk = lambda q: spark.createDataFrame([(q, 1)], "query string, clicks long")
+    mk = lambda q: spark.createDataFrame([(q, 1)], "query string, clicks long")
     loads.replace_range(path, mk("first"), d(2025, 1, 1), d(2025, 1, 30))
     loads.replace_range(path, mk("second"), d(2025, 1, 2), d(2025, 1, 31))
     loads.replace_range(path, mk("third"), d(2025, 1, 1), d(2025, 1, 30))

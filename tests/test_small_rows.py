@@ -61,7 +61,7 @@ def test_catalogue_filters_sort_and_page(spark):
     catalogue = spark.createDataFrame([("a.test", 50.0, "test", 3), ("b.test", 500.0, "test", 9), ("c.example", 60.0, "example", 9), ("d.org", 70.0, "org", 5),
                                        ("e.test", None, "test", 8), ("f.test", 501.0, "test", 1), ("g.test", 55.0, "test", 3)],
                                       "domain string, price double, tld string, searches long")
-    found = lambda **x: [r.domain for r in marketplace.filter_catalog(catalogue, sort=[("searches", True)], **x).collect()]
+    found = lambda **x: [r.domain for r in marketplace.filter_catalog(catalogue, sort=[("searches", True)], **x).collect()]
     chosen = {"ranges": {"price": (50, 500)}, "multi": {"tld": ["test", "example"]}}
     assert found(**chosen) == ["b.test", "c.example", "a.test", "g.test"]
     assert found(**chosen, page=2, page_size=3) == ["g.test"]

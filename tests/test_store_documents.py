@@ -49,6 +49,6 @@ def test_payments_that_differ_from_their_orders(spark):
         ("one", "completed", 1001), ("two", "completed", 500), ("two", "completed", 1000), ("open", "completed", 900), ("late", "failed", 300), (None, "completed", None)],
         "payment_intent_id string, payment_status string, amount int")
     got = {r.reference: tuple(r)[1:] for r in sd.reconcile_payments(orders, payments).collect()}
-    money = lambda *x: tuple(Decimal(v).quantize(Decimal("0.01")) for v in x)
+    money = lambda *x: tuple(Decimal(v).quantize(Decimal("0.01")) for v in x)
     assert got == {"two": (2, 2, *money("12.5", "15", "2.5")), "late": (1, 0, *money(3, 0, -3)),
                    "open": (0, 1, *money(0, 9, 9)), None: (2, 1, *money(2, 0, -2))}

@@ -34,7 +34,7 @@ def test_one_new_meeting_embeds_only_itself(spark, scratch):
 
 def plain_search(chunks, question, k):
     """Every chunk scored against the question."""
-    words = lambda t: set(re.findall(r"\w+", t.lower()))
+    words = lambda t: set(re.findall(r"\w+", t.lower()))
     q, scored = words(question), []
     for key, no, text in chunks:
         c = words(text)

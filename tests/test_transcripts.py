@@ -60,7 +60,7 @@ def _docs(spark, texts):
 
 
 def test_chunk_boundaries(spark):
-    turns = lambda n: [f"[00:00:{i:02d}] A: x" for i in range(n)]
+    turns = lambda n: [f"[00:00:{i:02d}] A: x" for i in range(n)]
     texts = ["\n".join(turns(32)), "\n".join(turns(4) + [""] + turns(2)),
              "\n".join(["MEETING: A"] + turns(2) + ["MEETING: B"])]
     got = {}

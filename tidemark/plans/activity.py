@@ -47,7 +47,7 @@ def retention_cohorts(accounts: DataFrame, log: DataFrame) -> DataFrame:
 
     Requests belong to the account with exactly their e-mail. Months before the log begins are left
     out, months without activity count 0."""
-    month = lambda c: F.trunc(c, "month")
+    month = lambda c: F.trunc(c, "month")
     own = accounts.select("id", "email", month("created_at").alias("cohort"))
     active = log.filter(F.col("email").isNotNull()).select("email", month("date").alias("month")).distinct()
     seen = own.join(active, "email").filter("month >= cohort").groupBy("cohort", "month").agg(F.countDistinct("id").alias("active"))

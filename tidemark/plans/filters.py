@@ -64,7 +64,7 @@ def filter_usage(logs: DataFrame, as_of: dt.date, days: int = 90) -> DataFrame:
         F.col("free_users").alias("free_total"), F.col("paid_users").alias("paid_total"))
     out = (_filter_names(logs.sparkSession).join(wide, "filter", "left")
            .crossJoin(F.broadcast(group_users)))  # one row
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
+    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long")
     out = out.select(
         "filter",
         z("free_requests").alias("free_requests"), z("free_users").alias("free_users"),

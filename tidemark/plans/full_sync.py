@@ -51,7 +51,7 @@ def sync_steps(wh: Warehouse, source: Callable[[str], DataFrame], as_of: dt.date
     def search(dimension):
         return lambda: searchstats.search_report(source("search_stats"), dimension, start, searched, limit=None).withColumnRenamed("value", dimension)
 
-    events = lambda: source("web_events")
+    events = lambda: source("web_events")
     return [
         *(((name,), append(name)) for name in LOGS),
         *(((name,), replace(name)) for name in DOCUMENTS),
