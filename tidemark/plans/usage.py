@@ -186,11 +186,11 @@ def limit_impact(logs: DataFrame, as_of: dt.date, days: int = 90, per_request: i
 def export_attribution(logs: DataFrame, tier: str = "free") -> DataFrame:
     """Credit each export to the url the same user requested just before it that day.
 
-    The lag runs per (email, date) and hour slice, so one very active account does not
-    put a whole day of its traffic in one task (see ``operators.ordering``)."""
+    The lag runs per (email, date) and minute, so one very active account does not
+    put a whole day or hour of its traffic in one task (see ``operators.ordering``)."""
     r = requests(logs, ["email", "date", "timestamp", "url"], F.col("subscription_type") == tier)
     with_prev = previous_value(r, ["email", "date"], ["timestamp", "id"], "url", "previous_url",
-                               F.hour("timestamp"))
+                               F.date_trunc("minute", "timestamp"))
     url, prev = F.col("url"), F.col("previous_url")
     exports = with_prev.filter(contains(url, "/domains/download-csv") | contains(url, "/domains/google-sheet"))
     source = first_match([
