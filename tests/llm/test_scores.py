@@ -67,3 +67,39 @@ def test_empty_table(spark):
     docs, labels = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], LABELS)
     assert quality_rules.judge(docs, quality_rules.fit_quality(docs, labels)).collect() == []
     assert toxicity.score(docs, toxicity.fit_toxicity(docs, labels)).collect() == []
+
+
+def test_subsequences_equal_a_plain_loop():
+    words = ["idiot", "i.d.i.o.t", "aaaaaa", "ab", "", "été", "xyz"]
+    rows, codes, weights = toxicity.subsequences(words)
+    for number, word in enumerate(words):
+        want = Counter()
+        for a in range(len(word)):
+            for b in range(a + 1, len(word)):
+                for c in range(b + 1, min(len(word), a + toxicity.SPAN)):
+                    x, y, z = (ord(word[i]) % 127 + 1 for i in (a, b, c))
+                    want[x * 2 ** 14 + y * 2 ** 7 + z, round(toxicity.DECAY ** (c - a - 2), 9)] += 1
+        norm = np.sqrt(sum(n * w * w for (_, w), n in want.items()))
+        own = rows == number
+        assert Counter((int(c), round(float(w * norm), 9)) for c, w in zip(codes[own], weights[own], strict=True)) == want
+
+
+def test_path_lengths_equal_a_plain_walk():
+    values = np.random.default_rng(5).normal(size=(60, 3)).round(1)
+    values[0] = 9
+    forest = quality_rules.fit_forest(values, trees=20, rows=60)
+    lengths = np.zeros(len(values))
+    for column, limit in zip(forest.column, forest.limit, strict=True):
+        leaves = []
+        for row in values:
+            node, steps = 0, 0
+            while column[node] >= 0:
+                node, steps = 2 * node + 1 + int(row[column[node]] >= limit[node]), steps + 1
+            leaves.append((node, steps))
+        together = Counter(leaves)
+        for number, leaf in enumerate(leaves):
+            n = together[leaf]
+            lengths[number] += leaf[1] + (0 if n < 2 else 1 if n == 2 else 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n)
+    usual = 2 * (np.log(59) + np.euler_gamma) - 2 * 59 / 60
+    got = forest.scores(values)
+    assert np.allclose(got, 2 ** (-lengths / 20 / usual)) and got.argmax() == 0

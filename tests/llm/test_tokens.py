@@ -84,6 +84,18 @@ def test_packing_is_exact_and_keeps_the_mix(spark, rows, weights):
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+def test_rounds_equal_a_plain_loop_over_the_queues():
+    rng = random.Random(8)
+    for _ in range(60):
+        sizes = [rng.choice([0, 1, 2, 7, rng.randrange(1, 90)]) for _ in range(rng.randrange(1, 6))]
+        given, want = [0] * len(sizes), [[0] * len(sizes)]
+        for _ in range(sum(sizes)):  # each token comes from the queue that is owed one for the longest time
+            k = min((k for k, n in enumerate(sizes) if given[k] < n), key=lambda k: (given[k] + 0.5) / sizes[k])
+            given[k] += 1
+            want.append([*given])
+        assert Rounds(sizes)(np.arange(sum(sizes) + 1)).tolist() == want
+
+
 def test_every_window_has_the_target_shares():
     given = np.diff(Rounds([5000, 2500, 2499, 1])(np.arange(0, 101) * 100), axis=0)
     assert given.sum(1).tolist() == [100] * 100 and given.sum(0).tolist() == [5000, 2500, 2499, 1]
