@@ -122,5 +122,21 @@ def test_top_lists_rank_and_latest(spark):
 @pytest.mark.parametrize("job", [jobs.latest_snapshot, jobs.snapshot_trend, jobs.top_behaviour_countries,
                                  jobs.top_behaviour_pages, jobs.traffic_by_source, jobs.traffic_pages,
                                  jobs.signup_journeys])
-def test_reports_run(spark, sf_dir, job):
-    assert job(spark, sf_dir).count() >= 0
+def test_reports_have_rows(spark, sf_dir, job):
+    assert job(spark, sf_dir).count() > 0
+
+
+def test_snapshots_written_out(spark):
+    at = lambda day: dt.datetime(2025, 1, day)
+    metrics = spark.createDataFrame([(at(2), 24, 9, 5, 1.5, 0.0, 0.0), (at(3), 48, 7, 4, None, 0.5, 0.0), (at(1), 24, 8, 6, 2.5, 0.0, 1.0)],
+                                    "snapshot_time timestamp, period_hours int, total_sessions long, distinct_users long, "
+                                    "rage_click_pct double, dead_click_pct double, script_error_pct double")
+    assert [tuple(r) for r in behaviour.latest_snapshot(metrics).collect()] == [(at(3), 48, 7, 4, None, 0.5, 0.0)]
+    assert [tuple(r)[1:] for r in behaviour.snapshot_trend(metrics).collect()] == [
+        (at(1).date(), 8, 6, 2.5), (at(2).date(), 9, 5, 1.5), (at(3).date(), 7, 4, None)]
+    seen = spark.createDataFrame([(at(1), "Country", "A", 5), (at(2), "Country", "A", 1), (at(2), "Country", "B", 4), (at(1), "Country", "C", 6),
+                                  (at(2), "Country", None, 99), (at(3), "PopularPages", "/x", 2)],
+                                 "snapshot_time timestamp, breakdown string, name string, sessions long")
+    assert [tuple(r) for r in behaviour.top_behaviour_countries(seen, 2).orderBy("rank").collect()] == [(1, "A", 6), (2, "C", 6)]
+    assert [tuple(r) for r in behaviour.top_behaviour_countries(seen, latest=True).orderBy("rank").collect()] == [(1, "B", 4), (2, "A", 1)]
+    assert [tuple(r) for r in behaviour.top_behaviour_pages(seen).collect()] == [(1, "/x", 2)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark import jobs
 from tidemark.operators import loads
-from tidemark.plans import mapping
+from tidemark.plans import mapping, usage
 from tidemark.sources import documents, files
 from tidemark.sources.tables import ExtractError, read_table
 from tidemark.sources.warehouse import Warehouse
@@ -135,5 +135,12 @@ def test_inventory(spark, sf_dir):
 @pytest.mark.parametrize("job", [jobs.export_results, jobs.export_documents, jobs.profile_documents,
                                  jobs.replace_search_range, jobs.domain_history_lookup,
                                  jobs.map_documents_with_defaults])
-def test_reports_run(spark, sf_dir, job):
-    assert job(spark, sf_dir).count() >= 0
+def test_reports_have_rows(spark, sf_dir, job):
+    assert job(spark, sf_dir).count() > 0
+
+
+def test_domain_lookup_takes_one_domain_only(spark):
+    days = spark.createDataFrame([("a.example", 1), ("a.example.org", 2), ("A.example", 3), (None, 4), ("a.example", 5)], "domain string, dr int").withColumns(
+        {"date": F.current_date(), "authority_score": F.lit(1), "organic_traffic": F.lit(1), "total_traffic": F.lit(1), "ref_domains": F.lit(1),
+         "best_price": F.lit(1.0), "offers": F.lit(1)})
+    assert sorted(r.dr for r in usage.domain_lookup(days, "a.example").collect()) == [1, 5]

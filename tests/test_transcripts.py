@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark import jobs
+from tidemark import jobs, schemas
 from tidemark.functions.signatures import is_valid, sign, verify_webhooks
 from tidemark.plans import transcripts as T
 
@@ -130,5 +130,16 @@ def test_webhook_signature_rules(spark):
 
 @pytest.mark.parametrize("job", [jobs.ingest_new_meetings, jobs.filter_meetings, jobs.embed_chunks,
                                  jobs.index_status, jobs.build_context])
-def test_reports_run(spark, sf_dir, job):
-    assert job(spark, sf_dir).count() >= 0
+def test_reports_have_rows(spark, sf_dir, job):
+    assert job(spark, sf_dir).count() > 0
+
+
+def test_index_status_written_out(spark):
+    at = lambda day: dt.datetime(2025, 1, day)
+    ledger = spark.createDataFrame([(1, at(1), True, "f1", "One", "d1"), (2, at(3), True, "f2", "Two", "d2"), (3, at(2), False, "f3", "Three", "d3")],
+                                   schemas.MEETING_LEDGER)
+    index = spark.createDataFrame([(1, 1, [0.5, 0.5]), (1, 2, [1.0, 0.0]), (2, 1, [0.0, 1.0])], "recording_id long, chunk_no int, vector array<float>")
+    got = sorted(tuple(r) for r in T.index_status(ledger, index).select(
+        "recording_id", "title", "embedded", "chunks", "last_sync", "synced", "embedded_recordings", "pending", "total_chunks", "vector_size").collect())
+    whole = (at(3), 3, 2, 1, 3, 2)
+    assert got == [(1, "One", True, 2, *whole), (2, "Two", True, 1, *whole), (3, "Three", False, 0, *whole)]
