@@ -57,6 +57,20 @@ def test_hits_equal_a_search_of_all_chunks(spark):
     assert got == {i: hits for i, q in asked if (hits := plain_search(texts, q or "", 4))}
 
 
+def test_a_common_word_is_not_compared_with_every_chunk(spark, monkeypatch):
+    chunks = [(i, 0, f"client w{i % 100} " + " ".join(f"x{i}y{j}" for j in range(i % 40))) for i in range(300)]
+    asked = [(i, f"client w{i}") for i in range(100)] + [(i, f"client {i}") for i in range(100, 200)]
+    index = ti.embed_chunks(spark.createDataFrame(chunks, "recording_id long, chunk_no int, text string")
+                            .selectExpr("*", "'m' AS meeting", "'d' AS date", "'f' AS source_file"))
+    scored, pairs = ti._scored, []
+    monkeypatch.setattr(ti, "_scored", lambda first, *more: pairs.append(first.count()) or scored(first, *more))
+    got = {}
+    for r in ti.search(index, spark.createDataFrame(asked, "question_id long, question string"), k=4).orderBy("question_id", "rank").collect():
+        got.setdefault(r.question_id, []).append((r.recording_id, r.chunk_no, r.score))
+    assert got == {i: plain_search(chunks, q, 4) for i, q in asked}
+    assert sum(pairs) < 2000  # of 60,000
+
+
 def test_status_counts_the_stored_index(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     status, chunks = jobs.index_status(spark, root).collect(), jobs.chunk_transcripts(spark, root).count()

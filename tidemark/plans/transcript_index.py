@@ -7,9 +7,10 @@ Each update writes the chunks of new recordings as a segment of its own. The led
 segment holds a recording, so an update neither reads nor rewrites older ones, and indexing a
 recording anew just points to another segment.
 
-A search first scores the chunks that hold one of a question's rarest words. The k-th best score
-among them tells how many words any better chunk must share with the question, and so how many of
-its rarest words can be missing from it. Only chunks with one of the others are scored.
+A search first scores the k shortest chunks that hold each word of a question. No other chunk with
+only one word in common can be better. The k-th best of them tells how short any better chunk must
+be for the words it can share, and only chunks that short are scored for their rarer words.
+Questions with the same known words are answered together.
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from tidemark.defaults import SYNCED_AT
 from tidemark.operators import loads
 from tidemark.plans import transcripts
+from tidemark.session import workspace
 from tidemark.sources.warehouse import Warehouse
 
-FIRST_LOOK = 2  # rarest words that give the first candidates
 CHUNK = "recording_id long, chunk_no int, text string, meeting string, date string, source_file string, vector array<long>, segment int"
 
 
@@ -64,36 +65,57 @@ def read_index(wh: Warehouse) -> DataFrame:
     return chunks.join(ledger.select("recording_id", "segment"), ["recording_id", "segment"], "left_semi").drop("segment")
 
 
-def _scored(candidates: DataFrame, questions: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """The k best of each question's candidates, equal scores in the order of the chunks."""
-    rows = candidates.join(index, ["recording_id", "chunk_no"]).join(questions.select("question_id", F.col("vector").alias("asked")), "question_id")
-    shared = F.size(F.array_intersect("vector", "asked"))
-    rows = rows.withColumn("score", F.round(shared / F.sqrt(F.size("vector").cast("double") * F.size("asked")), 6)).drop("vector", "asked", "source_file")
-    best = Window.partitionBy("question_id").orderBy(F.col("score").desc(), "recording_id", "chunk_no")
-    return rows.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
+def _scored(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Pairs of ``asked`` words and a chunk, with the words in common and how close that is.
+
+    ``closeness`` orders chunks as their cosine does: of the question's length it leaves out, which is the same for all."""
+    common = F.array_intersect("asked", "vector")
+    return (pairs.join(chunks, ["recording_id", "chunk_no"]).withColumns({"common": common, "shared": F.size(common)}).drop("vector")
+            .withColumn("closeness", F.col("shared") * F.col("shared") / F.col("size")))
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = workspace(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def search(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
     """For each ``question_id`` the k chunks whose words are most like the ``question``'s.
 
     Returns ``question_id, recording_id, chunk_no, text, meeting, date, score, rank``. Chunks
-    without a word in common are no hits."""
-    questions = questions.select("question_id", word_vector(F.col("question")).alias("vector"))
-    asked = questions.select("question_id", F.size("vector").alias("words"), F.explode("vector").alias("word"))
-    postings = index.select("recording_id", "chunk_no", F.explode("vector").alias("word")).join(asked.select("word").distinct(), "word", "left_semi")
-    counts = postings.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
-    rarest = Window.partitionBy("question_id").orderBy("held", "word")
-    # Words that no chunk holds can't be shared; they come first and have no postings.
-    ranked = asked.join(counts, "word", "left").fillna(0, ["held"]).withColumns(
-        {"place": F.row_number().over(rarest), "unheld": F.count_if(F.col("held") == 0).over(Window.partitionBy("question_id"))})
-
-    def having(words: DataFrame) -> DataFrame:
-        return words.select("question_id", "word").join(postings, "word").select("question_id", "recording_id", "chunk_no").distinct()
-
-    first = _scored(having(ranked.filter(F.col("place") - F.col("unheld") <= FIRST_LOOK)), questions, index, k)
-    known = first.groupBy("question_id").agg(F.min(F.when(F.col("rank") == k, F.col("score"))).alias("reached"))
-    # A score of s needs at least s * s * words in common; half a rounding step is left to ties.
-    reached = F.greatest(F.coalesce("reached", F.lit(0.0)) - 1e-6, F.lit(0.0))
-    needed = F.greatest(F.ceil(reached * reached * F.col("words") - 1e-9), F.lit(1))
-    some = ranked.join(known, "question_id", "left").filter(F.col("place") <= F.col("words") - needed + 1)
-    return _scored(having(some), questions, index, k).select("question_id", "recording_id", "chunk_no", "text", "meeting", "date", "score", "rank")
+    without a word in common are no hits, equally similar ones come in the order of the index.
+    What the first look finds is stored in the shared checkpoint folder."""
+    questions = questions.select("question_id", word_vector(F.col("question")).alias("words"))
+    chunks = index.select("recording_id", "chunk_no", "vector", F.size("vector").alias("size"))
+    words = questions.select("words").distinct().select("words", F.explode("words").alias("word"))
+    postings = chunks.select("recording_id", "chunk_no", "size", F.explode("vector").alias("word")).join(words.select("word").distinct(), "word", "left_semi")
+    held = postings.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
+    # Questions differ for a search only in the words that some chunk holds, here from the rarest on.
+    known = _stored(words.join(held, "word").groupBy("words").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("held", "word"))), lambda w: w.word).alias("asked")), "search-words")
+    asked = known.select("asked").distinct()
+
+    def best(*order: str | Column) -> Column:
+        return F.row_number().over(Window.partitionBy("asked").orderBy(*order, "recording_id", "chunk_no"))
+
+    shortest = postings.withColumn("place", F.row_number().over(Window.partitionBy("word").orderBy("size", "recording_id", "chunk_no"))).filter(F.col("place") <= k)
+    pairs = asked.select("asked", F.explode("asked").alias("word")).join(shortest, "word").select("asked", "recording_id", "chunk_no").distinct()
+    ranked = _scored(pairs, chunks).withColumn("rank", best(F.col("closeness").desc())).filter(F.col("rank") <= k)
+    first = _stored(ranked.drop("common"), "search-first")
+
+    # With fewer than k chunks found, there are no others. A chunk whose rarest common word has ``left`` words from it on shares no more than these.
+    reached = first.filter(F.col("rank") == k).select("asked", F.col("closeness").alias("reached"))
+    left = F.size("asked") - F.col("place")
+    open_words = reached.select("asked", "reached", F.posexplode("asked").alias("place", "word")).filter(left >= 2).select(
+        "asked", "reached", "word", (left * left / F.col("reached") + 1e-6).alias("longest"))
+    pairs = open_words.join(postings, "word").filter(F.col("size") <= F.col("longest")).select("asked", "reached", "word", "recording_id", "chunk_no")
+    second = _scored(pairs, chunks).filter((F.col("common")[0] == F.col("word")) & (F.col("shared") >= 2) & (F.col("closeness") >= F.col("reached")))
+    found = ["asked", "recording_id", "chunk_no", "size", "shared", "closeness"]
+    settled = first.join(reached, "asked", "left").filter((F.col("shared") == 1) | F.col("reached").isNull())
+    hits = settled.select(found).unionByName(second.select(found)).withColumn("rank", best(F.col("closeness").desc())).filter(F.col("rank") <= k)
+
+    texts = hits.join(index.select("recording_id", "chunk_no", "text", "meeting", "date"), ["recording_id", "chunk_no"])
+    score = F.round(F.col("shared") / F.sqrt(F.col("size").cast("double") * F.size("words")), 6)
+    return questions.join(known, "words").join(texts, "asked").select(
+        "question_id", "recording_id", "chunk_no", "text", "meeting", "date", score.alias("score"), "rank")
