@@ -4,6 +4,7 @@ import re
 
 from tidemark import jobs
 from tidemark.plans import transcript_index as ti
+from tidemark.plans import transcripts
 from tidemark.schemas import MEETINGS
 from tidemark.sources.warehouse import Warehouse
 
@@ -71,6 +72,19 @@ def test_a_common_word_is_not_compared_with_every_chunk(spark, monkeypatch):
     assert sum(pairs) < 2000  # of 60,000
 
 
+def test_contexts_of_common_titles_need_few_comparisons(spark, monkeypatch):
+    chunks = [(i, 0, f"[00:00] A: weekly sync {'word ' * (i % 3)}{i}") for i in range(200)]  # made-up turns
+    index = ti.embed_chunks(spark.createDataFrame(chunks, "recording_id long, chunk_no int, text string")
+                            .selectExpr("*", "'m' AS meeting", "'d' AS date", "'f' AS source_file"))
+    questions = spark.createDataFrame([(i, f"Weekly sync #{i + 1000}") for i in range(150)], "question_id long, question string")
+    scored, pairs = ti._scored, []
+    monkeypatch.setattr(ti, "_scored", lambda first, *more: pairs.append(first.count()) or scored(first, *more))
+    got = transcripts.build_context(questions, ti.search(index, questions, k=2)).collect()
+    best = [text for key, _, _ in plain_search(chunks, "weekly sync 1000", 2) for i, _, text in chunks if i == key]
+    assert len(got) == 150 and {r.context for r in got} == {transcripts.CONTEXT_SEPARATOR.join(f"[m - d]\n{t}" for t in best)}
+    assert sum(pairs) < 1000  # of 30,000
+
+
 def test_status_counts_the_stored_index(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     status, chunks = jobs.index_status(spark, root).collect(), jobs.chunk_transcripts(spark, root).count()
