@@ -19,6 +19,10 @@ def test_prefix_filter_reaches_the_scan(spark, sf_dir):
     assert "StringStartsWith(url," in _plan(jobs.url_prefix_lookup(spark, sf_dir))
 
 
+def test_catalogue_sorts_no_listings(spark, sf_dir):
+    assert "SortAggregate" not in _plan(jobs.filter_catalog(spark, sf_dir))
+
+
 @pytest.mark.parametrize("job", [jobs.filter_usage, jobs.export_attribution, jobs.sync_tasks, jobs.feature_matrix,
                                  jobs.pivot_behaviour_metrics, jobs.traffic_daily, jobs.chunk_transcripts,
                                  jobs.monthly_churn, jobs.search_report])

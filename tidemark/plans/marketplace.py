@@ -7,6 +7,8 @@ side is never multiplied; catalogue filters are plain predicates that reach the
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,8 +63,11 @@ def catalogue_from_searches(logs: DataFrame) -> DataFrame:
     """Publisher catalogue seen through the price finder: per domain, the latest known
     price, its top-level domain, and how often it was searched."""
     s = searched_domains(logs).withColumn("domain", normalise_domain("domain"))
+    # Time and, for requests of the same microsecond, a hash of their id as one number: a fixed-size order
+    # is aggregated in a hash table, where a struct would have every listing sorted in memory.
+    order = F.unix_micros("timestamp").cast("decimal(19,0)") * F.lit(Decimal(2 ** 64)) + F.xxhash64("id").cast("decimal(19,0)")
     return s.groupBy("domain").agg(
-        F.max_by("price", F.when(F.col("price").isNotNull(), F.struct("timestamp", "id"))).alias("price"),
+        F.max_by("price", F.when(F.col("price").isNotNull(), order)).alias("price"),
         F.count(F.lit(1)).alias("searches")).withColumn("tld", F.substring_index("domain", ".", -1))
 
 
