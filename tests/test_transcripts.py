@@ -71,6 +71,20 @@ def test_chunk_boundaries(spark):
     assert got[2] == [(1, 2, "B")]
 
 
+def test_headers_and_blanks_between_turns(spark):
+    # Made-up lines: a header holds for chunks that close after it, text that isn't a turn is left out.
+    lines = ["[1] A: a", "[2] A: b", "[3] A: c", "DATE: 5 \u2003", "more words", "[4] A: d", " \t", "MEETING:  B", "[5] A: e", "[6] A: f", "[7] A: g"]
+    got = [(r.chunk_no, r.text, r.meeting, r.date) for r in T.chunk_transcripts(_docs(spark, ["\n".join(lines) + "\u3000\n"]), 2).orderBy("chunk_no").collect()]
+    assert got == [(1, "[1] A: a\n[2] A: b", None, None), (2, "[3] A: c\n[4] A: d", None, "5"),
+                   (3, "[5] A: e\n[6] A: f", "B", "5"), (4, "[7] A: g", "B", "5")]
+
+
+def test_the_ledger_leaves_spoken_texts_unread(spark, sf_dir):
+    new = T.ingest_new_meetings(spark.read.parquet(f"{sf_dir}/meetings.parquet")).select("recording_id")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<recording_id:bigint,transcript:array<struct<timestamp:string>>>" in plan
+
+
 def test_ledger_skips_known_and_retries_empty(spark, sf_dir):
     meetings = spark.read.parquet(f"{sf_dir}/meetings.parquet")
     first = T.ingest_new_meetings(meetings)

@@ -31,7 +31,7 @@ CHUNK = "recording_id long, chunk_no int, text string, meeting string, date stri
 
 def word_vector(text: Column) -> Column:
     """Hashes of a text's different words, in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}_]+"), "")
     return F.coalesce(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))), F.array().cast("array<long>"))
 
 
@@ -39,6 +39,12 @@ def embed_chunks(chunks: DataFrame) -> DataFrame:
     return chunks.withColumn("vector", word_vector(F.col("text")))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = workspace(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def update_index(wh: Warehouse, meetings: DataFrame, synced_at: dt.datetime = SYNCED_AT, force: bool = False, size: int = 15) -> None:
     """Index recordings that have a transcript and aren't in the index yet, or all with ``force``.
 
@@ -46,14 +52,13 @@ def update_index(wh: Warehouse, meetings: DataFrame, synced_at: dt.datetime = SY
     done again by the next one."""
     stored = wh.read("meeting_ledger")
     ledger = transcripts.ingest_new_meetings(meetings, stored and stored.drop("segment"), synced_at, force)
-    pending = ledger.filter(~F.col("embedded")).select("recording_id")
-    if pending.isEmpty():
+    fresh = _stored(ledger.filter(~F.col("embedded")), "pending-meetings")
+    if fresh.isEmpty():
         return
     segment = 0 if stored is None else stored.agg(F.max("segment")).first()[0] + 1
-    docs = transcripts.render_transcripts(meetings.join(pending, "recording_id", "left_semi"))
+    docs = transcripts.render_transcripts(meetings.join(fresh.select("recording_id"), "recording_id", "left_semi"))
     embed_chunks(transcripts.chunk_transcripts(docs, size)).write.mode("overwrite").parquet(f"{wh.data_path('transcript_chunks')}/segment={segment}")
-    fresh = ledger.filter(~F.col("embedded")).withColumns({"embedded": F.lit(True), "segment": F.lit(segment)})
-    loads.store_upsert(wh, "meeting_ledger", fresh, ["recording_id"])
+    loads.store_upsert(wh, "meeting_ledger", fresh.withColumns({"embedded": F.lit(True), "segment": F.lit(segment)}), ["recording_id"])
 
 
 def read_index(wh: Warehouse) -> DataFrame:
@@ -69,27 +74,23 @@ def _scored(pairs: DataFrame, chunks: DataFrame) -> DataFrame:
     """Pairs of ``asked`` words and a chunk, with the words in common and how close that is.
 
     ``closeness`` orders chunks as their cosine does: of the question's length it leaves out, which is the same for all."""
-    common = F.array_intersect("asked", "vector")
+    common = F.filter("asked", lambda w: F.array_contains("vector", w))  # few words are asked, so no set is built
     return (pairs.join(chunks, ["recording_id", "chunk_no"]).withColumns({"common": common, "shared": F.size(common)}).drop("vector")
             .withColumn("closeness", F.col("shared") * F.col("shared") / F.col("size")))
 
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    path = workspace(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
-
-
 def search(index: DataFrame, questions: DataFrame, k: int = 5) -> DataFrame:
     """For each ``question_id`` the k chunks whose words are most like the ``question``'s.
 
     Returns ``question_id, recording_id, chunk_no, text, meeting, date, score, rank``. Chunks
     without a word in common are no hits, equally similar ones come in the order of the index.
-    What the first look finds is stored in the shared checkpoint folder."""
+    The places of their words and what the first look finds are stored in the shared checkpoint folder."""
     questions = questions.select("question_id", word_vector(F.col("question")).alias("words"))
     chunks = index.select("recording_id", "chunk_no", "vector", F.size("vector").alias("size"))
     words = questions.select("words").distinct().select("words", F.explode("words").alias("word"))
-    postings = chunks.select("recording_id", "chunk_no", "size", F.explode("vector").alias("word")).join(words.select("word").distinct(), "word", "left_semi")
+    # Chunks hold many words that nobody asks for; the others are looked through three times.
+    postings = _stored(chunks.select("recording_id", "chunk_no", "size", F.explode("vector").alias("word"))
+                       .join(words.select("word").distinct(), "word", "left_semi"), "search-postings")
     held = postings.groupBy("word").agg(F.count(F.lit(1)).alias("held"))
     # Questions differ for a search only in the words that some chunk holds, here from the rarest on.
     known = _stored(words.join(held, "word").groupBy("words").agg(
